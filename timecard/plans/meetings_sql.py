@@ -71,7 +71,7 @@ def _with(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
 
 
-_BASE = _with(_LATEST, _CURRENT, _FIELDS.replace("{src}", "cur"), _FIELDS.replace("{src}", "latest"), _ELIGIBLE, _ENTRIES)
+BASE = _with(_LATEST, _CURRENT, _FIELDS.replace("{src}", "cur"), _FIELDS.replace("{src}", "latest"), _ELIGIBLE, _ENTRIES)
 
 LATEST_EVENT_VERSIONS_SQL = _with(_LATEST) + "\nSELECT * FROM latest"
 
@@ -81,29 +81,29 @@ SELECT * EXCLUDE (_rn) FROM (
                                          {_desc(ENTRY_TIE_BREAKERS)}) AS _rn
   FROM time_entries) WHERE _rn = 1"""
 
-EVENT_FEATURES_SQL = _BASE + f"""
+EVENT_FEATURES_SQL = BASE + f"""
 SELECT owner_id, event_id, {_FEATURES}, attendee_cnt, start_hour FROM fields_of_cur"""
 
-ATTENDEE_COUNT_SQL = _BASE + "\nSELECT owner_id, event_id, attendee_cnt FROM fields_of_latest"
-ATTENDEE_LIST_SQL = _BASE + "\nSELECT owner_id, event_id, attendee_list FROM fields_of_latest"
-NTH_ATTENDEE_SQL = _BASE + """
+ATTENDEE_COUNT_SQL = BASE + "\nSELECT owner_id, event_id, attendee_cnt FROM fields_of_latest"
+ATTENDEE_LIST_SQL = BASE + "\nSELECT owner_id, event_id, attendee_list FROM fields_of_latest"
+NTH_ATTENDEE_SQL = BASE + """
 SELECT owner_id, event_id, first_attendee, second_attendee, third_attendee, fourth_attendee, fifth_attendee
 FROM fields_of_latest"""
-OWN_RESPONSE_SQL = _BASE + "\nSELECT owner_id, event_id, response FROM fields_of_latest"
-EXTRACT_NESTED_FIELDS_SQL = _BASE + "\nSELECT owner_id, event_id, start_iso, end_iso, creator FROM fields_of_latest"
-PARSE_TIMESTAMPS_SQL = _BASE + "\nSELECT owner_id, event_id, start_tm, end_tm FROM fields_of_latest"
-START_HOUR_SQL = _BASE + "\nSELECT owner_id, event_id, start_hour FROM fields_of_latest"
-EVENT_TEXT_SQL = _BASE + "\nSELECT owner_id, event_id, text, description FROM fields_of_latest"
+OWN_RESPONSE_SQL = BASE + "\nSELECT owner_id, event_id, response FROM fields_of_latest"
+EXTRACT_NESTED_FIELDS_SQL = BASE + "\nSELECT owner_id, event_id, start_iso, end_iso, creator FROM fields_of_latest"
+PARSE_TIMESTAMPS_SQL = BASE + "\nSELECT owner_id, event_id, start_tm, end_tm FROM fields_of_latest"
+START_HOUR_SQL = BASE + "\nSELECT owner_id, event_id, start_hour FROM fields_of_latest"
+EVENT_TEXT_SQL = BASE + "\nSELECT owner_id, event_id, text, description FROM fields_of_latest"
 
-SELECT_EVENT_COLUMNS_SQL = _BASE + """
+SELECT_EVENT_COLUMNS_SQL = BASE + """
 SELECT owner_id, id AS event_id, start, "end", attendees, creator, summary, eventType, colorId, description FROM cur"""
-DEFAULT_COLOR_SQL = _BASE + "\nSELECT owner_id, event_id, colorId AS color FROM fields_of_cur"
-EXCLUDE_OUT_OF_OFFICE_SQL = _BASE + """
+DEFAULT_COLOR_SQL = BASE + "\nSELECT owner_id, event_id, colorId AS color FROM fields_of_cur"
+EXCLUDE_OUT_OF_OFFICE_SQL = BASE + """
 SELECT owner_id, event_id, eventType FROM fields_of_cur WHERE eventType IS DISTINCT FROM 'outOfOffice'"""
-EXCLUDE_ALL_DAY_SQL = _BASE + "\nSELECT owner_id, event_id, start_tm FROM fields_of_cur WHERE start_tm IS NOT NULL"
-KEEP_ACCEPTED_SQL = _BASE + "\nSELECT owner_id, event_id FROM fields_of_cur WHERE response = 'accepted'"
+EXCLUDE_ALL_DAY_SQL = BASE + "\nSELECT owner_id, event_id, start_tm FROM fields_of_cur WHERE start_tm IS NOT NULL"
+KEEP_ACCEPTED_SQL = BASE + "\nSELECT owner_id, event_id FROM fields_of_cur WHERE response = 'accepted'"
 
-QUARANTINE_BAD_EVENTS_SQL = _BASE + """
+QUARANTINE_BAD_EVENTS_SQL = BASE + """
 SELECT owner_id, id AS event_id, reason FROM (
   SELECT owner_id, id, 'bad_start' AS reason FROM cur
     WHERE start.dateTime IS NOT NULL AND {s} IS NULL
@@ -113,17 +113,17 @@ SELECT owner_id, id AS event_id, reason FROM (
   UNION ALL SELECT owner_id, id, 'end_before_start' FROM cur WHERE {e} < {s})""".replace(
     "{s}", instant_sql("start.dateTime")).replace("{e}", instant_sql('"end".dateTime'))
 
-ORDER_BY_START_SQL = _BASE + """
+ORDER_BY_START_SQL = BASE + """
 SELECT owner_id, event_id, start_tm,
        CAST(row_number() OVER (PARTITION BY owner_id ORDER BY start_tm, event_id) AS INTEGER) AS position
 FROM fields_of_cur WHERE start_tm IS NOT NULL
 ORDER BY owner_id, position"""
 
-NORMALISE_ENTRIES_SQL = _BASE + "\nSELECT owner_id, entry_id, start_tm, description, duration, pid FROM entries"
+NORMALISE_ENTRIES_SQL = BASE + "\nSELECT owner_id, entry_id, start_tm, description, duration, pid FROM entries"
 DEFAULT_ENTRY_COLUMNS_SQL = NORMALISE_ENTRIES_SQL
-CAST_PROJECT_ID_SQL = _BASE + "\nSELECT entry_id, CAST(pid AS BIGINT) AS pid FROM entries"
+CAST_PROJECT_ID_SQL = BASE + "\nSELECT entry_id, CAST(pid AS BIGINT) AS pid FROM entries"
 
-UNKNOWN_PROJECT_ENTRIES_SQL = _BASE + """
+UNKNOWN_PROJECT_ENTRIES_SQL = BASE + """
 SELECT entry_id, owner_id, pid, CASE WHEN pid IS NULL THEN 'null_pid' ELSE 'unknown_pid' END AS reason
 FROM entries e
 WHERE pid IS NULL OR NOT EXISTS (SELECT 1 FROM projects p WHERE p.id = e.pid)"""
@@ -135,16 +135,16 @@ FROM time_entries"""
 
 SCAN_PROJECTS_SQL = "SELECT id, name FROM projects"
 
-_MATCHED = """
+MATCHED = """
 matched AS (
   SELECT v.*, n.entry_id, n.pid, n.duration
   FROM eligible v JOIN entries n
     ON v.owner_id = n.owner_id AND v.start_tm = n.start_tm AND v.summary IS NOT DISTINCT FROM n.description)"""
 
-MATCH_EVENTS_TO_ENTRIES_SQL = _BASE + "," + _MATCHED + """
+MATCH_EVENTS_TO_ENTRIES_SQL = BASE + "," + MATCHED + """
 SELECT owner_id, event_id, entry_id, pid, duration FROM matched"""
 
-_PENDING = """
+PENDING = """
 pending AS (
   SELECT * FROM eligible v
   WHERE NOT EXISTS (
@@ -153,24 +153,24 @@ pending AS (
       AND n.description IS NOT DISTINCT FROM v.summary
       AND (n.pid IS NOT NULL OR n.duration IS NOT NULL)))"""
 
-PENDING_EVENTS_SQL = _BASE + "," + _PENDING + f"""
+PENDING_EVENTS_SQL = BASE + "," + PENDING + f"""
 SELECT owner_id, event_id, {_FEATURES}, attendee_cnt, start_hour, start_tm, end_tm, start_iso, end_iso
 FROM pending"""
 
-FIND_UNLOGGED_EVENTS_SQL = _BASE + "," + _PENDING + "\nSELECT owner_id, event_id FROM pending"
+FIND_UNLOGGED_EVENTS_SQL = BASE + "," + PENDING + "\nSELECT owner_id, event_id FROM pending"
 
-PENDING_COUNT_SQL = _BASE + "," + _PENDING + """
+PENDING_COUNT_SQL = BASE + "," + PENDING + """
 SELECT o.owner_id, CAST(coalesce(c.pending, 0) AS BIGINT) AS pending
 FROM (SELECT DISTINCT owner_id FROM calendar_events) o
 LEFT JOIN (SELECT owner_id, count(*) AS pending FROM pending GROUP BY owner_id) c USING (owner_id)"""
 
-ENTRY_DURATION_SQL = _BASE + "," + _PENDING + """
+ENTRY_DURATION_SQL = BASE + "," + PENDING + """
 SELECT owner_id, event_id,
        ((CAST(floor((epoch_us(end_tm) - epoch_us(start_tm)) / 1000000) AS BIGINT) % 86400) + 86400) % 86400
          AS duration
 FROM pending"""
 
-_COMPLETE = """
+COMPLETE = """
 complete AS (
   SELECT * FROM matched
   WHERE creator IS NOT NULL AND summary IS NOT NULL AND eventType IS NOT NULL AND colorId IS NOT NULL
@@ -191,16 +191,21 @@ ranked AS (
 split AS (
   SELECT *, CASE WHEN event_count > 1 AND event_order = 0 THEN 'test' ELSE 'train' END AS split FROM ranked)"""
 
-_LABELS = _BASE + "," + _MATCHED + "," + _COMPLETE
+LABELS = BASE + "," + MATCHED + "," + COMPLETE
 
-DROP_INCOMPLETE_SQL = _LABELS + "\nSELECT owner_id, event_id, entry_id FROM complete"
-ATTACH_PROJECT_NAME_SQL = _LABELS + "\nSELECT owner_id, event_id, entry_id, pid, raw_name AS name FROM named"
-RELABEL_PROJECTS_SQL = _LABELS + "\nSELECT owner_id, event_id, entry_id, name FROM labelled"
-RECENCY_RANK_SQL = _LABELS + "\nSELECT owner_id, event_id, entry_id, name, event_order FROM ranked"
-PROJECT_EVENT_COUNT_SQL = _LABELS + "\nSELECT owner_id, event_id, entry_id, name, event_count FROM ranked"
-HOLDOUT_LATEST_SQL = _LABELS + "\nSELECT owner_id, event_id, entry_id, name, split FROM split"
-TRAINING_SET_SQL = _LABELS + f"""
+DROP_INCOMPLETE_SQL = LABELS + "\nSELECT owner_id, event_id, entry_id FROM complete"
+ATTACH_PROJECT_NAME_SQL = LABELS + "\nSELECT owner_id, event_id, entry_id, pid, raw_name AS name FROM named"
+RELABEL_PROJECTS_SQL = LABELS + "\nSELECT owner_id, event_id, entry_id, name FROM labelled"
+RECENCY_RANK_SQL = LABELS + "\nSELECT owner_id, event_id, entry_id, name, event_order FROM ranked"
+PROJECT_EVENT_COUNT_SQL = LABELS + "\nSELECT owner_id, event_id, entry_id, name, event_count FROM ranked"
+HOLDOUT_LATEST_SQL = LABELS + "\nSELECT owner_id, event_id, entry_id, name, split FROM split"
+TRAINING_SET_SQL = LABELS + f"""
 SELECT owner_id, event_id, entry_id, {_FEATURES}, attendee_cnt, start_hour, duration, name, split FROM split"""
-SPLIT_TRAIN_TEST_SQL = _LABELS + f"""
+SPLIT_TRAIN_TEST_SQL = LABELS + f"""
 SELECT owner_id, event_id, entry_id, {_FEATURES}, attendee_cnt, start_hour, duration, name FROM split
 WHERE split = 'train'"""
+
+LABEL_DISTRIBUTION_SQL = LABELS + """
+SELECT name, count(*) AS examples, count(*) FILTER (WHERE split = 'test') AS test_rows,
+       count(DISTINCT owner_id) AS owners
+FROM split GROUP BY name"""
