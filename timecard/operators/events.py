@@ -36,15 +36,17 @@ def default_color(color: str = "colorId") -> F.Column:
     return F.coalesce(F.col(color), F.lit(DEFAULT_COLOR))
 
 
-def with_event_fields(events: DataFrame) -> DataFrame:
+def with_event_fields(events: DataFrame, carry: list[str] = ()) -> DataFrame:
     """Derive every per-event field from the raw event columns.
 
     Adds: event_id, start_iso, end_iso, start_tm, end_tm, creator (e-mail),
     colorId with the default, the five attendee positions, attendee_list,
     attendee_cnt, response, start_hour, text, and description replaced by
     the title (text is built from the original description first).
+    Columns named in `carry` pass through unchanged.
     """
     df = events.select(
+        *carry,
         "owner_id",
         F.col("id").alias("event_id"),
         F.col("creator.email").alias("creator"),

@@ -48,17 +48,30 @@ def matched_examples(events: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def labelled_examples(events: DataFrame, entries: DataFrame, projects: DataFrame,
-                      renames: dict[str, str] | None = None) -> DataFrame:
-    """Complete matched rows with their (renamed) project name, before the split."""
-    complete = L.drop_incomplete(matched_examples(events, entries))
+                      renames: dict[str, str] | None = None, event_window: F.Column | None = None,
+                      entry_window: F.Column | None = None) -> DataFrame:
+    """Complete matched rows with their (renamed) project name, before the split.
+
+    `event_window` and `entry_window` optionally restrict current events and
+    current entries (for example to a training look-back).
+    """
+    ev = eligible_events(events)
+    if event_window is not None:
+        ev = ev.filter(event_window)
+    en = current_entries(entries)
+    if entry_window is not None:
+        en = en.filter(entry_window)
+    complete = L.drop_incomplete(match_events_to_entries(ev, en))
     named = L.attach_project_name(complete, projects)
     return L.relabel_projects(named, renames)
 
 
 def training_set_frame(events: DataFrame, entries: DataFrame, projects: DataFrame,
-                       renames: dict[str, str] | None = None) -> DataFrame:
+                       renames: dict[str, str] | None = None, event_window: F.Column | None = None,
+                       entry_window: F.Column | None = None) -> DataFrame:
     """Labelled examples with split 'test' for the newest of each (owner, project) of 3+ rows."""
-    return L.holdout_latest(labelled_examples(events, entries, projects, renames)).select(*TRAINING_COLUMNS)
+    ex = labelled_examples(events, entries, projects, renames, event_window, entry_window)
+    return L.holdout_latest(ex).select(*TRAINING_COLUMNS)
 
 
 def pending_frame(events: DataFrame, entries: DataFrame) -> DataFrame:
