@@ -20,8 +20,12 @@ from timecard.learning.feature_tables import ROW_KEY
 from timecard.schemas import STRING_FEATURES
 from timecard.session import cut_lineage
 
-# Rows per task for the training matrix; the matrix is re-read every iteration.
+# Rows per task for the training matrix, which is re-read every iteration: at
+# most ROWS_PER_TASK, and small inputs are still spread over the cores as long
+# as each task keeps at least MIN_ROWS_PER_TASK rows (every task returns one
+# classes x width gradient array per pass).
 ROWS_PER_TASK = 50_000
+MIN_ROWS_PER_TASK = 2_000
 
 
 @dataclass
@@ -70,6 +74,15 @@ def _vectors(model_space: FS.FeatureSpace | None, fs: FeatureSettings, rows: Dat
     return FS.vectors(model_space, rows, key, extra)
 
 
+def training_matrix(vec: DataFrame, labels: list[str], key: list[str] = ROW_KEY, target: str = "name") -> DataFrame:
+    """(key, label, idx, val), hash-partitioned to a size fit for repeated passes and materialised."""
+    n_rows = vec.count()
+    cores = vec.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, math.ceil(n_rows / ROWS_PER_TASK), min(cores, n_rows // MIN_ROWS_PER_TASK))
+    matrix = vec.select(*key, encode(labels, target).alias("label"), "idx", "val").repartition(parts, *key)
+    return cut_lineage(matrix)
+
+
 def fit(train: DataFrame, labels: list[str] | None = None, settings: svm.SvmSettings = svm.SvmSettings(),
         feature_settings: FeatureSettings = FeatureSettings(), key: list[str] = ROW_KEY,
         target: str = "name") -> ProjectModel:
@@ -81,10 +94,7 @@ def fit(train: DataFrame, labels: list[str] | None = None, settings: svm.SvmSett
         space = FS.fit_space(train, key)
         width = space.width
     vec = _vectors(space, feature_settings, train, key, extra=[target])
-    n_rows = vec.count()
-    parts = max(1, math.ceil(n_rows / ROWS_PER_TASK))
-    matrix = vec.select(*key, encode(labels, target).alias("label"), "idx", "val").repartition(parts, *key)
-    matrix = cut_lineage(matrix)
+    matrix = training_matrix(vec, labels, key, target)
     weights = svm.fit(matrix, len(labels), width, settings)
     return ProjectModel(labels, weights, width, space, feature_settings, settings)
 

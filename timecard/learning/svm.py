@@ -54,6 +54,7 @@ _GRAD_SCHEMA = T.StructType([
     T.StructField("part", T.IntegerType()),
     T.StructField("n", T.LongType()),
     T.StructField("loss", T.BinaryType()),
+    T.StructField("cols", T.BinaryType()),
     T.StructField("g", T.BinaryType()),
     T.StructField("gb", T.BinaryType()),
 ])
@@ -80,12 +81,13 @@ def margins(coef: np.ndarray, intercept: np.ndarray, n: int, idx, val, rows) ->
 
 
 def _gradient_task(bc_coef, bc_intercept):
+    """Per task: row count, loss per setting, and the gradient restricted to the columns it touched."""
     def run(batches):
         from pyspark import TaskContext
 
         coef, intercept = bc_coef.value, bc_intercept.value
-        n_set, n_cls, width = coef.shape
-        g = np.zeros_like(coef)
+        n_set, n_cls, _ = coef.shape
+        parts_idx, parts_g = [], []
         gb = np.zeros_like(intercept)
         loss = np.zeros(n_set)
         total = 0
@@ -93,6 +95,8 @@ def _gradient_task(bc_coef, bc_intercept):
             if len(pdf) == 0:
                 continue
             n, idx, val, rows = _flatten(pdf)
+            cols, local = np.unique(idx, return_inverse=True)
+            g = np.zeros((n_set, n_cls, len(cols)))
             y = -np.ones((n, n_cls))
             y[np.arange(n), pdf["label"].to_numpy()] = 1.0
             for s in range(n_set):
@@ -101,11 +105,20 @@ def _gradient_task(bc_coef, bc_intercept):
                 loss[s] += float(np.maximum(slack, 0.0).sum())
                 dm = np.where(slack > 0, -y, 0.0)
                 for c in range(n_cls):
-                    g[s, c] += np.bincount(idx, weights=val * dm[rows, c], minlength=width)
+                    g[s, c] = np.bincount(local, weights=val * dm[rows, c], minlength=len(cols))
                 gb[s] += dm.sum(axis=0)
+            parts_idx.append(cols)
+            parts_g.append(g)
             total += n
+        if parts_idx:
+            cols = np.unique(np.concatenate(parts_idx))
+            g = np.zeros((n_set, n_cls, len(cols)))
+            for c_idx, c_g in zip(parts_idx, parts_g):
+                g[:, :, np.searchsorted(cols, c_idx)] += c_g
+        else:
+            cols, g = np.zeros(0, dtype=np.int64), np.zeros((n_set, n_cls, 0))
         part = TaskContext.get().partitionId()
-        yield pd.DataFrame({"part": [part], "n": [total], "loss": [loss.tobytes()],
+        yield pd.DataFrame({"part": [part], "n": [total], "loss": [loss.tobytes()], "cols": [cols.tobytes()],
                             "g": [g.tobytes()], "gb": [gb.tobytes()]})
     return run
 
@@ -125,7 +138,8 @@ def _pass(data: DataFrame, coef: np.ndarray, intercept: np.ndarray):
     gb = np.zeros_like(intercept)
     loss = np.zeros(coef.shape[0])
     for r in parts:
-        g += np.frombuffer(r["g"]).reshape(coef.shape)
+        cols = np.frombuffer(r["cols"], dtype=np.int64)
+        g[:, :, cols] += np.frombuffer(r["g"]).reshape(coef.shape[0], coef.shape[1], len(cols))
         gb += np.frombuffer(r["gb"]).reshape(intercept.shape)
         loss += np.frombuffer(r["loss"])
     return n, loss, g, gb

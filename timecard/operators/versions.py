@@ -16,39 +16,56 @@ from timecard.functions.instants import instant
 
 
 # Final tie-breakers, for landed rows that share every version marker yet
-# differ in content: set values win over nulls, then the greater value.
-EVENT_TIE_BREAKERS = [
+# differ in content: set values win over nulls, then the greater value. The
+# columns the event features read come first, so ranking on that prefix alone
+# (FEATURE_TIE_BREAKERS) picks rows with the same features and lets the scan
+# skip the wide columns nothing downstream reads.
+FEATURE_TIE_BREAKERS = [
     "status", "summary", "description", "start.dateTime", "end.dateTime", "creator.email", "eventType",
-    "colorId", "kind", "htmlLink", "created", "organizer", "recurringEventId", "originalStartTime",
-    "iCalUID", "hangoutLink", "conferenceData", "reminders", "location", "visibility", "transparency",
-    "extendedProperties", "attachments", "guestsCanModify", "privateCopy", "endTimeUnspecified",
-    "guestsCanInviteOthers", "start.date", "end.date", "start.timeZone", "end.timeZone",
+    "colorId", "start.date", "end.date", "start.timeZone", "end.timeZone",
 ]
+OTHER_TIE_BREAKERS = [
+    "kind", "htmlLink", "created", "organizer", "recurringEventId", "originalStartTime", "iCalUID", "hangoutLink",
+    "conferenceData", "reminders", "location", "visibility", "transparency", "extendedProperties", "attachments",
+    "guestsCanModify", "privateCopy", "endTimeUnspecified", "guestsCanInviteOthers",
+]
+EVENT_TIE_BREAKERS = FEATURE_TIE_BREAKERS + OTHER_TIE_BREAKERS
 ENTRY_TIE_BREAKERS = ["start", "stop", "duration", "description", "pid", "owner_id", "created_with"]
 
 
-def latest_event_versions(events: DataFrame) -> DataFrame:
+def _attendee_order() -> list:
+    return [
+        F.size("attendees").desc_nulls_last(),
+        F.array_join(F.col("attendees.email"), ",").desc_nulls_last(),
+        F.array_join(F.col("attendees.responseStatus"), ",").desc_nulls_last(),
+        F.array_join(F.transform("attendees", lambda a: a["self"].cast("string")), ",").desc_nulls_last(),
+    ]
+
+
+def latest_event_versions(events: DataFrame, full_row: bool = True) -> DataFrame:
     """Newest landed version of each (owner_id, id); all columns unchanged.
 
     Order: latest `updated` instant (null or unparseable last), then later
-    landed_at, higher sequence, greater etag. Cancelled versions are kept.
+    landed_at, higher sequence, greater etag, then content. With
+    `full_row=False` only the columns the event features read break the
+    remaining ties, which is enough when only those columns are used.
+    Cancelled versions are kept.
     """
     w = Window.partitionBy("owner_id", "id").orderBy(
         instant("updated").desc_nulls_last(),
         F.col("landed_at").desc_nulls_last(),
         F.col("sequence").desc_nulls_last(),
         F.col("etag").desc_nulls_last(),
-        *[F.col(c).desc_nulls_last() for c in EVENT_TIE_BREAKERS],
-        F.size("attendees").desc_nulls_last(),
-        F.array_join(F.col("attendees.email"), ",").desc_nulls_last(),
-        F.array_join(F.col("attendees.responseStatus"), ",").desc_nulls_last(),
+        *[F.col(c).desc_nulls_last() for c in FEATURE_TIE_BREAKERS],
+        *_attendee_order(),
+        *([F.col(c).desc_nulls_last() for c in OTHER_TIE_BREAKERS] if full_row else []),
     )
     return events.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def current_events(events: DataFrame) -> DataFrame:
-    """Latest versions that are not cancelled."""
-    latest = latest_event_versions(events)
+    """Latest versions that are not cancelled, ranked on the feature columns."""
+    latest = latest_event_versions(events, full_row=False)
     return latest.filter(~F.col("status").eqNullSafe("cancelled"))
 
 

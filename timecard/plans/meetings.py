@@ -97,7 +97,7 @@ def dedupe_time_entries_query(spark: SparkSession, base: str) -> DataFrame:
 def _latest_fields(spark: SparkSession, base: str) -> DataFrame:
     """Derived fields for every latest version, cancelled ones included."""
     from timecard.operators.versions import latest_event_versions as latest
-    return E.with_event_fields(latest(_t(spark, base).calendar_events))
+    return E.with_event_fields(latest(_t(spark, base).calendar_events, full_row=False))
 
 
 def attendee_count(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,7 @@ under their table names, and is compared with the Spark query in the tests.
 from __future__ import annotations
 
 from timecard.functions.instants import instant_sql
-from timecard.operators.versions import ENTRY_TIE_BREAKERS, EVENT_TIE_BREAKERS
+from timecard.operators.versions import ENTRY_TIE_BREAKERS, FEATURE_TIE_BREAKERS, OTHER_TIE_BREAKERS
 
 
 def _desc(cols: list[str]) -> str:
@@ -21,10 +21,12 @@ latest AS (
     SELECT *, row_number() OVER (
       PARTITION BY owner_id, id
       ORDER BY {instant_sql('updated')} DESC NULLS LAST, landed_at DESC NULLS LAST,
-               sequence DESC NULLS LAST, etag DESC NULLS LAST, {_desc(EVENT_TIE_BREAKERS)},
+               sequence DESC NULLS LAST, etag DESC NULLS LAST, {_desc(FEATURE_TIE_BREAKERS)},
                len(attendees) DESC NULLS LAST,
                array_to_string(list_transform(attendees, lambda a: a.email), ',') DESC NULLS LAST,
-               array_to_string(list_transform(attendees, lambda a: a.responseStatus), ',') DESC NULLS LAST) AS _rn
+               array_to_string(list_transform(attendees, lambda a: a.responseStatus), ',') DESC NULLS LAST,
+               array_to_string(list_transform(attendees, lambda a: CAST(a.self AS VARCHAR)), ',') DESC NULLS LAST,
+               {_desc(OTHER_TIE_BREAKERS)}) AS _rn
     FROM calendar_events) WHERE _rn = 1)"""
 
 _FIELDS = """
