@@ -282,11 +282,8 @@ def sync_frame(spark: SparkSession, events: DataFrame, given_entries: DataFrame,
                             "predicted_name", "left")
     joined = cut_lineage(joined)
     resolved = joined.filter(F.col("pid").isNotNull())
-    payload = payload_frame(resolved, created_with).join(resolved.select("owner_id", "event_id", "run_id"),
-                                                         ["owner_id", "event_id"])
-    rows = cut_lineage(with_status(payload))
-    unresolved = payload_frame(joined.filter(F.col("pid").isNull()), created_with).join(
-        joined.select("owner_id", "event_id", "predicted_name"), ["owner_id", "event_id"]).select(
+    rows = cut_lineage(with_status(payload_frame(resolved, created_with, carry=["run_id"])))
+    unresolved = payload_frame(joined.filter(F.col("pid").isNull()), created_with, carry=["predicted_name"]).select(
         "owner_id", "event_id", F.lit(UNRESOLVED).alias("reason"), "predicted_name", "description", "start",
         "stop", "duration", "pid")
     append_results(spark, store, rows, created_with, given_entries, unresolved)
