@@ -67,7 +67,7 @@ def decode(labels: list[str], label: str = "predicted_label") -> Column:
     return F.element_at(F.array(*[F.lit(n) for n in labels]), F.col(label) + 1)
 
 
-def _vectors(model_space: FS.FeatureSpace | None, fs: FeatureSettings, rows: DataFrame, key: list[str],
+def vectors_for(model_space: FS.FeatureSpace | None, fs: FeatureSettings, rows: DataFrame, key: list[str],
              extra: list[str] = ()) -> DataFrame:
     if fs.hashed:
         return FS.hashed_vectors(rows, key, fs.text_width, fs.category_width, extra)
@@ -93,7 +93,7 @@ def fit(train: DataFrame, labels: list[str] | None = None, settings: svm.SvmSett
     else:
         space = FS.fit_space(train, key)
         width = space.width
-    vec = _vectors(space, feature_settings, train, key, extra=[target])
+    vec = vectors_for(space, feature_settings, train, key, extra=[target])
     matrix = training_matrix(vec, labels, key, target)
     weights = svm.fit(matrix, len(labels), width, settings)
     return ProjectModel(labels, weights, width, space, feature_settings, settings)
@@ -101,7 +101,7 @@ def fit(train: DataFrame, labels: list[str] | None = None, settings: svm.SvmSett
 
 def predict(model: ProjectModel, rows: DataFrame, key: list[str] = ROW_KEY, out: str = "prediction") -> DataFrame:
     """`rows` with the predicted project name in column `out`."""
-    vec = _vectors(model.space, model.feature_settings, rows, key)
+    vec = vectors_for(model.space, model.feature_settings, rows, key)
     pred = svm.predict(vec, model.weights, key)
     named = pred.select(*key, decode(model.labels).alias(out))
     return rows.join(named, key, "inner")

@@ -172,7 +172,7 @@ def retrain(spark: SparkSession, base: str, registry_path: str | None = None, st
 
 # ---- Writing entries ------------------------------------------------------------------
 
-def _existing_entries(given: DataFrame, store: EntryStore) -> DataFrame:
+def existing_entries(given: DataFrame, store: EntryStore) -> DataFrame:
     """Current landed entries plus entries this job wrote, normalised for matching."""
     written = normalise_entries(store.entries()).select("owner_id", "entry_id", "start_tm", "description",
                                                         "duration", "pid")
@@ -230,7 +230,7 @@ def append_results(spark: SparkSession, store: EntryStore, rows: DataFrame, crea
 def write_entries_frame(spark: SparkSession, payload: DataFrame, given_entries: DataFrame, store: EntryStore,
                         created_with: str = ENTRY_TAG) -> DataFrame:
     """Write one entry per payload row that is not logged yet; returns (owner_id, event_id, status)."""
-    remaining = _not_logged(with_status(payload), _existing_entries(given_entries, store))
+    remaining = _not_logged(with_status(payload), existing_entries(given_entries, store))
     remaining = cut_lineage(remaining.withColumn("run_id", F.lit(None).cast("long")))
     append_results(spark, store, remaining, created_with, given_entries)
     return remaining.select("owner_id", "event_id", "status")
@@ -251,7 +251,7 @@ def write_entries(spark: SparkSession, base: str, store_root: str | None = None,
 
 def sync_candidates(events: DataFrame, given_entries: DataFrame, runs: DataFrame, store: EntryStore) -> DataFrame:
     """Pending events inside some run window of their owner, each credited to its first run."""
-    existing = _existing_entries(given_entries, store)
+    existing = existing_entries(given_entries, store)
     pending = find_unlogged_events(eligible_events(events), existing).select(*PENDING_COLUMNS)
     windows = R.run_windows(runs)
     pairs = R.overlap_join(

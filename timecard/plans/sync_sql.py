@@ -80,3 +80,11 @@ GROUP BY owner_id"""
 DUPLICATE_ENTRY_MATCHES_SQL = BASE + "," + MATCHED + """
 SELECT owner_id, event_id, count(*) AS entries, count(DISTINCT pid) AS pids
 FROM matched GROUP BY owner_id, event_id HAVING count(*) >= 2"""
+
+NEAR_MISS_ENTRIES_SQL = BASE + "," + PENDING + """
+SELECT p.owner_id, p.event_id, n.entry_id,
+       CAST(floor((epoch_us(n.start_tm) - epoch_us(p.start_tm)) / 1000000) AS BIGINT) AS offset_seconds
+FROM pending p JOIN entries n
+  ON n.owner_id = p.owner_id AND n.description = p.summary
+ AND abs(epoch_us(n.start_tm) - epoch_us(p.start_tm)) <= 900000000 AND n.start_tm <> p.start_tm
+WHERE n.pid IS NOT NULL OR n.duration IS NOT NULL"""
