@@ -118,8 +118,9 @@ def _gradient_task(bc_coef, bc_intercept):
         else:
             cols, g = np.zeros(0, dtype=np.int64), np.zeros((n_set, n_cls, 0))
         part = TaskContext.get().partitionId()
+        # Per-task sums are float64; they travel as float32 and are added up in float64.
         yield pd.DataFrame({"part": [part], "n": [total], "loss": [loss.tobytes()], "cols": [cols.tobytes()],
-                            "g": [g.tobytes()], "gb": [gb.tobytes()]})
+                            "g": [g.astype(np.float32).tobytes()], "gb": [gb.tobytes()]})
     return run
 
 
@@ -128,18 +129,19 @@ def _pass(data: DataFrame, coef: np.ndarray, intercept: np.ndarray):
     sc = data.sparkSession.sparkContext
     bc, bi = sc.broadcast(coef), sc.broadcast(intercept)
     try:
-        parts = data.mapInPandas(_gradient_task(bc, bi), _GRAD_SCHEMA).collect()
+        # One row per task; with Arrow enabled this moves as Arrow batches.
+        parts = data.mapInPandas(_gradient_task(bc, bi), _GRAD_SCHEMA).toPandas()
     finally:
         bc.destroy()
         bi.destroy()
-    parts.sort(key=lambda r: r["part"])
-    n = sum(r["n"] for r in parts)
+    parts = [r for _, r in parts.sort_values("part").iterrows()]
+    n = int(sum(r["n"] for r in parts))
     g = np.zeros_like(coef)
     gb = np.zeros_like(intercept)
     loss = np.zeros(coef.shape[0])
     for r in parts:
         cols = np.frombuffer(r["cols"], dtype=np.int64)
-        g[:, :, cols] += np.frombuffer(r["g"]).reshape(coef.shape[0], coef.shape[1], len(cols))
+        g[:, :, cols] += np.frombuffer(r["g"], dtype=np.float32).reshape(coef.shape[0], coef.shape[1], len(cols))
         gb += np.frombuffer(r["gb"]).reshape(intercept.shape)
         loss += np.frombuffer(r["loss"])
     return n, loss, g, gb
