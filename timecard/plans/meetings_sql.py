@@ -211,3 +211,11 @@ LABEL_DISTRIBUTION_SQL = LABELS + """
 SELECT name, count(*) AS examples, count(*) FILTER (WHERE split = 'test') AS test_rows,
        count(DISTINCT owner_id) AS owners
 FROM split GROUP BY name"""
+
+OWNER_PROJECT_MIX_SQL = LABELS + """,
+per AS (SELECT owner_id, name, count(*) AS examples, CAST(sum(duration) AS BIGINT) AS seconds
+        FROM split GROUP BY owner_id, name)
+SELECT owner_id, name, examples, seconds,
+       CASE WHEN sum(seconds) OVER (PARTITION BY owner_id) > 0
+            THEN seconds / sum(seconds) OVER (PARTITION BY owner_id) END AS share
+FROM per"""
