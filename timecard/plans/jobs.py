@@ -18,6 +18,7 @@ from timecard.plans.meetings import (
     PENDING_COLUMNS,
     current_entries,
     eligible_events,
+    pending_frame,
     training_set_frame,
 )
 from timecard.plans.sync import ENTRY_TAG, payload_frame
@@ -239,8 +240,6 @@ def write_entries_frame(spark: SparkSession, payload: DataFrame, given_entries:
 def write_entries(spark: SparkSession, base: str, store_root: str | None = None,
                   created_with: str = ENTRY_TAG) -> DataFrame:
     """Write the payloads of all pending events (pid unset in this standalone form)."""
-    from timecard.plans.meetings import pending_frame
-
     t = Tables(spark, base)
     store = EntryStore(spark, store_root or scratch_path(spark, "entry-store"))
     payload = payload_frame(pending_frame(t.calendar_events, t.time_entries), created_with)

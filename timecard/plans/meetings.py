@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from timecard.functions.payload import entry_duration
 from timecard.operators import events as E
 from timecard.operators import labelling as L
+from timecard.operators import entries as EN
+from timecard.operators import versions as V
 from timecard.operators.entries import default_entry_columns, normalise_entries
 from timecard.operators.matching import find_unlogged_events, match_events_to_entries
+from timecard.operators.sequence import position_within
 from timecard.operators.versions import current_events, dedupe_time_entries
 from timecard.plans.tables import Tables
+from timecard.sources import tables as ST
 from timecard.schemas import STRING_FEATURES
 
 TRAINING_COLUMNS = [
@@ -86,8 +90,7 @@ def _t(spark: SparkSession, base: str) -> Tables:
 
 
 def latest_event_versions(spark: SparkSession, base: str) -> DataFrame:
-    from timecard.operators.versions import latest_event_versions as latest
-    return latest(_t(spark, base).calendar_events)
+    return V.latest_event_versions(_t(spark, base).calendar_events)
 
 
 def dedupe_time_entries_query(spark: SparkSession, base: str) -> DataFrame:
@@ -96,8 +99,7 @@ def dedupe_time_entries_query(spark: SparkSession, base: str) -> DataFrame:
 
 def _latest_fields(spark: SparkSession, base: str) -> DataFrame:
     """Derived fields for every latest version, cancelled ones included."""
-    from timecard.operators.versions import latest_event_versions as latest
-    return E.with_event_fields(latest(_t(spark, base).calendar_events, full_row=False))
+    return E.with_event_fields(V.latest_event_versions(_t(spark, base).calendar_events, full_row=False))
 
 
 def attendee_count(spark: SparkSession, base: str) -> DataFrame:
@@ -167,7 +169,6 @@ def quarantine_bad_events(spark: SparkSession, base: str) -> DataFrame:
 
 def order_by_start(spark: SparkSession, base: str) -> DataFrame:
     """Each owner's timed current events with their 1-based start order."""
-    from timecard.operators.sequence import position_within
     ev = event_fields(_t(spark, base).calendar_events).filter(E.has_start()).select(
         "owner_id", "event_id", "start_tm")
     ranked = position_within(ev, ["owner_id"], [F.col("start_tm").asc(), F.col("event_id").asc()])
@@ -185,24 +186,20 @@ def default_entry_columns_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cast_project_id(spark: SparkSession, base: str) -> DataFrame:
-    from timecard.operators.entries import cast_project_id as cast
-    return cast(dedupe_time_entries(_t(spark, base).time_entries))
+    return EN.cast_project_id(dedupe_time_entries(_t(spark, base).time_entries))
 
 
 def unknown_project_entries(spark: SparkSession, base: str) -> DataFrame:
-    from timecard.operators.entries import unknown_project_entries as unknown
     t = _t(spark, base)
-    return unknown(dedupe_time_entries(t.time_entries), t.projects)
+    return EN.unknown_project_entries(dedupe_time_entries(t.time_entries), t.projects)
 
 
 def scan_entries(spark: SparkSession, base: str) -> DataFrame:
-    from timecard.sources.tables import scan_entries as scan
-    return scan(_t(spark, base).time_entries)
+    return ST.scan_entries(_t(spark, base).time_entries)
 
 
 def scan_projects(spark: SparkSession, base: str) -> DataFrame:
-    from timecard.sources.tables import scan_projects as scan
-    return scan(_t(spark, base).projects)
+    return ST.scan_projects(_t(spark, base).projects)
 
 
 def match_events_to_entries_query(spark: SparkSession, base: str) -> DataFrame:
