@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,17 +37,26 @@ def apply_session_config(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names, or an error if none is set."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder the session names.
+
+    Taken from the context, else from `spark.checkpoint.dir`. Only a local
+    (single-machine) session with neither set gets a fresh folder of its
+    own; on a cluster an unset folder is an error, since executors must all
+    reach it.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        else:
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
+            )
+        path = sc.getCheckpointDir()
     return path
 
 
