@@ -88,3 +88,9 @@ FROM pending p JOIN entries n
   ON n.owner_id = p.owner_id AND n.description = p.summary
  AND abs(epoch_us(n.start_tm) - epoch_us(p.start_tm)) <= 900000000 AND n.start_tm <> p.start_tm
 WHERE n.pid IS NOT NULL OR n.duration IS NOT NULL"""
+
+UNLOGGED_TIME_BY_WEEK_SQL = BASE + "," + PENDING + """
+SELECT owner_id, CAST(date_trunc('week', start_tm) AS DATE) AS week_start, count(*) AS pending,
+       CAST(coalesce(sum(((CAST(floor((epoch_us(end_tm) - epoch_us(start_tm)) / 1000000) AS BIGINT) % 86400)
+                          + 86400) % 86400), 0) AS BIGINT) AS pending_seconds
+FROM pending GROUP BY ALL"""
