@@ -21,6 +21,7 @@ from timecard.plans.meetings import (
     pending_frame,
     training_set_frame,
 )
+from timecard.plans import reports as RP
 from timecard.plans.sync import ENTRY_TAG, payload_frame
 from timecard.plans.tables import Tables
 from timecard.session import cut_lineage, scratch_path
@@ -118,6 +119,14 @@ def score(spark: SparkSession, pending: DataFrame, registry: DataFrame, store_ro
     return C.predict(model, pending, key=["owner_id", "event_id"], out="label").select("owner_id", "event_id", "label")
 
 
+
+def project_drift_frame(spark: SparkSession, events: DataFrame, entries: DataFrame, projects: DataFrame,
+                        registry: DataFrame, store_root: str) -> DataFrame:
+    """Per project: share of labelled examples against share of the newest model's picks for pending events."""
+    labelled = training_set_frame(events, entries, projects)
+    predicted = score(spark, pending_frame(events, entries), registry, store_root)
+    return RP.project_drift_frame(labelled, predicted)
+
 # ---- Retraining ---------------------------------------------------------------------
 
 def retrain_frame(spark: SparkSession, events: DataFrame, entries: DataFrame, projects: DataFrame,
