@@ -64,14 +64,15 @@ def _segments(data: np.ndarray) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Return the 64-bit hashes of all words in order, and where each text's words start (one more than texts).
-
-    Null and empty texts have no words. The hash is a polynomial over the word's bytes, taken from running sums.
-    """
+def joined_bytes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts with a space between them, and where each text starts (one more than texts)."""
     parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-    data = np.frombuffer(b" ".join(parts), dtype=np.uint8)
-    hashes, starts = [], []
+    return np.frombuffer(b" ".join(parts), dtype=np.uint8), np.cumsum([0] + [len(p) + 1 for p in parts])
+
+
+def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of each word. The hash is a polynomial over the word's bytes, taken from running sums."""
+    hashes, starts, ends = ([np.zeros(0, dtype=t)] for t in (np.uint64, np.int64, np.int64))
     for lo, hi in _segments(data):
         piece = data[lo:hi]
         start, end = word_spans(piece)
@@ -80,10 +81,47 @@ def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         np.cumsum(_BYTE[piece] * up[:-1], out=sums[1:])
         hashes.append(mix((sums[end] - sums[start]) * down[start]))
         starts.append(start + lo)
-    if not hashes:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(parts) + 1, dtype=np.int64)
-    text_starts = np.cumsum([0] + [len(p) + 1 for p in parts])
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), text_starts)
+        ends.append(end + lo)
+    return np.concatenate(hashes), np.concatenate(starts), np.concatenate(ends)
+
+
+def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of all words in order, and where each text's words start (one more than texts).
+
+    Null and empty texts have no words.
+    """
+    data, text_starts = joined_bytes(texts)
+    hashes, starts, _ = _hash_words(data)
+    return hashes, np.searchsorted(starts, text_starts)
+
+
+def distinct_words(
+        texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """Hashes of the distinct words, each word's number among them, and where each text's words start.
+
+    Also one span (start and end) of each distinct word, and the bytes that these point into.
+    """
+    data, text_starts = joined_bytes(texts)
+    hashes, starts, ends = _hash_words(data)
+    distinct, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+    return distinct, number, np.searchsorted(starts, text_starts), (starts[first], ends[first]), data
+
+
+def character_sequences(data: np.ndarray, spans: tuple[np.ndarray, np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all sequences of `size` bytes within words, and the number of the word that each is from.
+
+    A shorter word is one sequence. A word's first sequence is told apart from the same bytes further on.
+    """
+    start, end = spans
+    counts = np.maximum(end - start - size, 0) + 1
+    owner = np.repeat(np.arange(len(start)), counts)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    total = (place == 0).astype(np.uint64)
+    for k in range(size):
+        at = start[owner] + place + k
+        inside = at < end[owner]
+        total += np.where(inside, _BYTE[data[np.where(inside, at, 0)]], 0) * _FACTORS[k]
+    return mix(total), owner
 
 
 def shingle_hashes(words: np.ndarray, width: int = WIDTH) -> np.ndarray:
