@@ -20,6 +20,7 @@ _FACTORS = _rng.integers(1, 1 << 63, size=64, dtype=np.uint64) * np.uint64(2) +
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _BYTE = _rng.integers(1, 1 << 63, size=256, dtype=np.uint64)
+_RAW_BYTE = _BYTE.copy()
 _BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 _powers: dict[str, np.ndarray] = {}
 
@@ -85,6 +86,14 @@ def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(starts), np.concatenate(ends)
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of spans of bytes, which tell letter case apart."""
+    up, down = _base_powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_RAW_BYTE[data] * up[:-1], out=sums[1:])
+    return mix((sums[end] - sums[start]) * down[start])
+
+
 def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all words in order, and where each text's words start (one more than texts).
 
