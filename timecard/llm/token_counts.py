@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timecard.llm.shingles import span_hashes
-from timecard.llm.token_ids import tokenizer_path
+from timecard.llm.token_ids import BYTE_LETTERS, tokenizer_path
 
 TOKEN_LIMIT = 512
 CHUNK = 64
@@ -104,13 +104,6 @@ def piece_starts(points: np.ndarray, breaks: np.ndarray) -> np.ndarray:
     return np.flatnonzero(marks.T.ravel()[:len(kind)] & (kind != BREAK))
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letters that stand for bytes in byte-level tokenizer files: printable ones for themselves, then from 256 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
 def _opened(node: int, before: int | None, count: int) -> int:
     """One number for a place where a token may be open: its bytes so far, the token before it, tokens since."""
     return node << 40 | (0 if before is None else before + 1) << 12 | count + 2048
@@ -127,7 +120,7 @@ class PieceCounter:
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             known = json.load(file)
-        letters, vocabulary = _byte_letters(), known["model"]["vocab"]
+        letters, vocabulary = {c: b for b, c in BYTE_LETTERS.items()}, known["model"]["vocab"]
         self.added = [token["content"] for token in known["added_tokens"]]
         special = set(self.added)
         self.bytes_of = {n: bytes(letters[c] for c in token) for token, n in vocabulary.items() if token not in special}
