@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -41,10 +41,6 @@ def iso_with_offset(iso: str | Column, parsed: str | Column) -> Column:
     return F.when(_col(parsed).isNotNull(), F.concat(F.substring(s, 1, 19), offset))
 
 
-def epoch_seconds(ts: str | Column) -> Column:
-    return F.unix_seconds(_col(ts))
-
-
 def instant_sql(expr: str) -> str:
     """The same instant rule as a DuckDB expression, for reference queries."""
     return (

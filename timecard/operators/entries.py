@@ -48,11 +48,6 @@ def logged(entries: DataFrame) -> DataFrame:
     return entries.filter(F.col("pid").isNotNull() | F.col("duration").isNotNull())
 
 
-def entry_keys(entries: DataFrame) -> DataFrame:
-    """Current entries reduced to the matching key and what matching returns."""
-    return normalise_entries(entries)
-
-
 def unknown_project_entries(entries: DataFrame, projects: DataFrame) -> DataFrame:
     """Entries whose pid is null ('null_pid') or in no project row ('unknown_pid')."""
     ids = projects.select(F.col("id").alias("_pid"))

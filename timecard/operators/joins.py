@@ -1,10 +1,8 @@
-"""Join helpers: a size-checked broadcast and null-safe multi-key conditions."""
+"""A broadcast that checks the size first."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of rows a dimension may have to be broadcast explicitly.
@@ -20,9 +18,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def null_safe_equal(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
-    """Conjunction of left[a] <=> right[b]; Spark still plans it as an equi-join."""
-    return reduce(lambda acc, p: acc & left[p[0]].eqNullSafe(right[p[1]]), pairs[1:],
-                  left[pairs[0][0]].eqNullSafe(right[pairs[0][1]]))

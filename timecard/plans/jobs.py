@@ -33,7 +33,7 @@ from timecard.streaming.ingest import EventTable, ingest
 UPLOADED = "uploaded"
 FAILED = "failed to upload"
 UNRESOLVED = "unresolved project"
-RETRAIN_AS_OF = dt.datetime(2024, 12, 21, 0, 0, 0)
+RETRAIN_AS_OF = dt.datetime(2024, 12, 21, tzinfo=dt.timezone.utc)
 TRAINING_LOOKBACK_HOURS = 640
 
 RESOLVE_PROJECT_ID_SQL = "SELECT name, min(id) AS id FROM projects WHERE name IS NOT NULL GROUP BY name"
@@ -73,9 +73,9 @@ def latest_model(spark: SparkSession, base: str) -> DataFrame:
     return REG.latest_model(Tables(spark, base).model_registry)
 
 
-def data_fingerprint(rows: DataFrame, cols: list[str]) -> str:
-    """An order-independent hash of the given columns over all rows."""
-    value = rows.agg(F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))).first()[0]
+def model_fingerprint(rows: DataFrame, settings: svm.SvmSettings) -> str:
+    """A hash of all columns of the training rows, in any order, and of the classifier's settings."""
+    value = rows.agg(F.sum(F.xxhash64(*sorted(rows.columns), F.lit(str(settings))).cast("decimal(38,0)"))).first()[0]
     return f"{int(value or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
@@ -91,17 +91,21 @@ def publish_model(spark: SparkSession, base: str, registry_path: str | None = No
                   published_at: dt.datetime | None = None) -> DataFrame:
     """Fit the final model on the whole training set and publish it.
 
-    The version is a fingerprint of the training rows, so publishing the same
-    model twice (for example after a restart) appends no second row. The
+    The version is a fingerprint of the training rows and settings, so publishing
+    the same model twice (for example after a restart) appends no second row. The
     landed registry counts for version uniqueness and date order.
     """
     t = Tables(spark, base)
     root = store_root or scratch_path(spark, "model-store")
     ts = cut_lineage(training_set_frame(t.calendar_events, t.time_entries, t.projects))
-    version = "m" + data_fingerprint(ts, ["owner_id", "event_id", "entry_id", "name"])
-    model = C.fit(ts, C.class_labels(ts))
-    when = published_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return publish_model_frame(spark, model, t.projects, registry_path or f"{root}/registry", root, version, when,
+    settings, registry = svm.SvmSettings(), registry_path or f"{root}/registry"
+    version = "m" + model_fingerprint(ts, settings)
+    same = REG.published(REG.read_registry(spark, registry).unionByName(t.model_registry), version)
+    if same is not None:
+        return same
+    model = C.fit(ts, C.class_labels(ts), settings)
+    when = published_at or dt.datetime.now(dt.timezone.utc)
+    return publish_model_frame(spark, model, t.projects, registry, root, version, when,
                                earlier=t.model_registry)
 
 
@@ -134,12 +138,14 @@ def retrain_frame(spark: SparkSession, events: DataFrame, entries: DataFrame, pr
                   lookback_hours: int = TRAINING_LOOKBACK_HOURS, finetune: bool = False, trials: int = 200,
                   folds: int = EV.DEFAULT_FOLDS, seed: int = EV.DEFAULT_SEED,
                   earlier: DataFrame | None = None) -> DataFrame:
-    """Rebuild the labelled set for the look-back window, fit, optionally tune, refit and publish.
+    """Rebuild the labelled set for the look-back window, cross-validate, optionally tune, refit and publish.
 
     Events overlapping [as_of - lookback, as_of] and entries starting in
     [as_of - lookback - 3 h, as_of] form the training set. Returns the
-    registry row with n_train, n_test and the pre-refit test accuracy.
+    registry row with n_train, n_test and the pre-refit test accuracy. The
+    scores of the folds are kept in `cross_validation/<version>` of the store.
     """
+    as_of = REG.utc(as_of)
     hi = F.lit(as_of).cast("timestamp")
     lo = F.lit(as_of - dt.timedelta(hours=lookback_hours)).cast("timestamp")
     entry_lo = F.lit(as_of - dt.timedelta(hours=lookback_hours + R.ENTRY_SLACK_HOURS)).cast("timestamp")
@@ -155,13 +161,15 @@ def retrain_frame(spark: SparkSession, events: DataFrame, entries: DataFrame, pr
     settings = svm.SvmSettings()
     if finetune:
         settings, _, _ = EV.tune(train, labels, trials=trials, folds=folds, seed=seed)
+    version = f"r{as_of:%Y%m%dT%H%M%S}-" + model_fingerprint(ts, settings)[:8]
+    EV.cross_validate(train, labels, settings, folds, seed).write.mode("ignore").parquet(
+        REG.resolve(store_root, f"cross_validation/{version}"))
     pre = C.fit(train, labels, settings)
     counts = ts.groupBy("split").count().collect()
     n = {r["split"]: r["count"] for r in counts}
     acc_row = C.predict(pre, test).agg(F.avg((F.col("name") == F.col("prediction")).cast("double"))).first()
     test_accuracy = acc_row[0] if acc_row else None
     final = C.fit(ts, C.class_labels(ts), settings)
-    version = f"r{as_of:%Y%m%dT%H%M%S}-" + data_fingerprint(ts, ["owner_id", "event_id", "entry_id", "name"])[:8]
     row = publish_model_frame(spark, final, projects, registry_path, store_root, version, as_of, earlier)
     return row.select(
         "*",

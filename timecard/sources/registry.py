@@ -53,6 +53,17 @@ def latest_model_row(registry: DataFrame):
     return row
 
 
+def utc(moment: dt.datetime) -> dt.datetime:
+    """The moment with its zone; one without a zone is taken as UTC."""
+    return moment.replace(tzinfo=dt.timezone.utc) if moment.tzinfo is None else moment
+
+
+def published(registry: DataFrame, version: str) -> DataFrame | None:
+    """The registry row of a version, if there is one."""
+    rows = registry.filter(F.col("version") == version).limit(1)
+    return None if rows.isEmpty() else rows
+
+
 def publish(spark: SparkSession, registry_path: str, store_root: str, version: str,
             write_model, projects: DataFrame, published_at: dt.datetime,
             earlier: DataFrame | None = None) -> DataFrame:
@@ -64,11 +75,13 @@ def publish(spark: SparkSession, registry_path: str, store_root: str, version: s
     """
     existing = read_registry(spark, registry_path)
     every = existing if earlier is None else existing.unionByName(earlier)
-    same = every.filter(F.col("version") == version).limit(1).collect()
-    if same:
-        return spark.createDataFrame(same, MODEL_REGISTRY)
-    last = every.agg(F.max("date")).first()[0]
-    date = published_at
+    same = published(every, version)
+    if same is not None:
+        return same
+    last = every.agg(F.unix_micros(F.max("date"))).first()[0]
+    if last is not None:
+        last = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=last)
+    date = utc(published_at)
     if last is not None and last >= date:
         date = last + dt.timedelta(microseconds=1)
     folder = f"models/{version}/{uuid.uuid4().hex[:12]}"

@@ -13,15 +13,20 @@ _RAW_ITEMS = T.StructType([T.StructField("items", T.ArrayType(T.StringType()))])
 _TYPED_ITEMS = T.StructType([T.StructField("items", T.ArrayType(EVENT_ITEM))])
 
 
+# Strings of any length are read; NaN and the like aren't JSON.
+_JSON = {"maxStringLen": str(2**31 - 1), "allowNonNumericNumbers": "false"}
+
+
 def parseable(body: str = "body") -> F.Column:
-    """True when the body is valid JSON."""
-    return F.try_parse_json(F.col(body)).isNotNull()
+    """True when the body is one JSON value and nothing else; repeated keys are allowed."""
+    one = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), "array<string>", _JSON)
+    return F.coalesce(F.size(one) == 1, F.lit(False))
 
 
 def scan_events(responses: DataFrame) -> DataFrame:
     """One row per element of `items` of each parseable body, in array order, as JSON text."""
     parsed = responses.filter(parseable()).select(
-        "response_id", "owner_id", "landed_at", F.from_json("body", _RAW_ITEMS)["items"].alias("_items"))
+        "response_id", "owner_id", "landed_at", F.from_json("body", _RAW_ITEMS, _JSON)["items"].alias("_items"))
     return parsed.select(
         "response_id", "owner_id", "landed_at", F.posexplode("_items").alias("item_index", "item")
     ).select("response_id", "owner_id", "landed_at", F.col("item_index").cast("int"), "item")
@@ -35,7 +40,7 @@ def conform_events(responses: DataFrame) -> DataFrame:
     attachments stay JSON text.
     """
     parsed = responses.filter(parseable()).select(
-        "response_id", "owner_id", "landed_at", F.from_json("body", _TYPED_ITEMS)["items"].alias("_items"))
+        "response_id", "owner_id", "landed_at", F.from_json("body", _TYPED_ITEMS, _JSON)["items"].alias("_items"))
     items = parsed.select(
         "response_id", "owner_id", "landed_at", F.posexplode("_items").alias("item_index", "_e"))
     return items.select(
