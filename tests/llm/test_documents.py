@@ -160,6 +160,16 @@ def test_best_segmentations_equal_all_segmentations_sorted(piece_model):
         assert len({ids for _, ids in got}) == len(got) and {ids for _, ids in got} <= {ids for _, ids in every(" " + text)}
 
 
+def test_words_learnt_together_equal_those_searched_alone(piece_model):
+    model = segmenter(piece_model)
+    model.clear()
+    words = {w for i in range(9) for w in f" {prose(i, 30)}".replace("a ", "a, ").split("k")} | {" é日\n\n😀", "  ", "a\0b", " ▁x", "aaaa"}
+    model.learn(words)
+    learnt = dict(model)
+    model.clear()
+    assert len(learnt) > 50 and learnt == {word: model[word] for word in learnt}
+
+
 def test_no_piece_goes_on_past_a_space(piece_model):
     assert not [p for p in segmenter(piece_model).pieces if " " in p.lstrip(" ")] and SPACE == "▁"
 
