@@ -68,6 +68,16 @@ def test_write_entries_twice_writes_nothing_new(spark, small_dir, scratch):
     assert store.status().count() == n_status and store.rejects().count() == n_rejects
 
 
+def test_a_write_that_stopped_halfway_is_taken_up(spark, small_dir, scratch):
+    jobs.write_entries(spark, small_dir, store_root=f"{scratch}/whole")
+    whole, part = EntryStore(spark, f"{scratch}/whole"), EntryStore(spark, f"{scratch}/part")
+    whole.outcomes().where("pmod(hash(event_id), 2) = 0").write.parquet(part.outcomes_path)
+    assert 0 < part.status().count() < whole.status().count()
+    jobs.write_entries(spark, small_dir, store_root=part.root)
+    assert sorted(map(str, part.status().collect())) == sorted(map(str, whole.status().collect()))
+    assert part.rejects().count() == whole.rejects().count()
+
+
 def test_writer_lock_is_exclusive(spark, scratch):
     path = f"{scratch}/_writer.lock"
     with writer_lock(spark, path):

@@ -27,11 +27,9 @@ from timecard.plans.tables import Tables
 from timecard.session import cut_lineage, scratch_path
 from timecard.sources import registry as REG
 from timecard.sources import responses as RESP
-from timecard.sources.sinks import REJECTS, STATUS, EntryStore
+from timecard.sources.sinks import FAILED, REJECT_COLUMNS, STATUS_COLUMNS, UPLOADED, EntryStore
 from timecard.streaming.ingest import EventTable, ingest
 
-UPLOADED = "uploaded"
-FAILED = "failed to upload"
 UNRESOLVED = "unresolved project"
 RETRAIN_AS_OF = dt.datetime(2024, 12, 21, tzinfo=dt.timezone.utc)
 TRAINING_LOOKBACK_HOURS = 640
@@ -213,36 +211,27 @@ def _not_logged(rows: DataFrame, existing: DataFrame) -> DataFrame:
 
 def append_results(spark: SparkSession, store: EntryStore, rows: DataFrame, created_with: str,
                    given_entries: DataFrame, unresolved: DataFrame | None = None, skip_done: bool = True) -> None:
-    """Append uploaded rows as entries, failed and unresolved rows as rejects, and all statuses.
+    """Append what became of each row: written as an entry, failed, or without a known project (`unresolved`).
 
     `rows` carries owner_id, event_id, run_id, description, start, stop,
     duration, pid and status and must already be materialised. Rows whose
-    (owner_id, event_id) already has a status are skipped when `skip_done`,
-    so reruns add nothing. One writer at a time.
+    (owner_id, event_id) was handled before are skipped when `skip_done`, so
+    reruns add nothing. One writer at a time.
     """
     with store.lock():
-        todo = rows
-        if skip_done:
-            todo = todo.join(store.status().select("owner_id", "event_id"), ["owner_id", "event_id"], "left_anti")
-        todo = cut_lineage(todo)
         ids = store.entries().select("id").unionByName(given_entries.select("id"))
         id_base = (ids.agg(F.max("id")).first()[0] or 0) + 1
-        entries = todo.filter(F.col("status") == UPLOADED).select(
-            (F.lit(id_base) + F.monotonically_increasing_id()).alias("id"),
-            "owner_id", "pid", F.lit(None).cast("boolean").alias("billable"), "start", "stop", "duration",
-            "description", F.array().cast("array<string>").alias("tags"), F.col("start").alias("at"),
-            F.lit(created_with).alias("created_with"), "event_id",
-        )
-        entries.write.mode("append").parquet(store.entries_path)
-        failed = todo.filter(F.col("status") == FAILED).select(
-            "owner_id", "event_id", F.lit(FAILED).alias("reason"), F.lit(None).cast("string").alias("predicted_name"),
-            "description", "start", "stop", "duration", "pid")
-        rejects = failed if unresolved is None else failed.unionByName(unresolved.select(*REJECTS.names))
+        uploaded = F.col("status") == UPLOADED
+        todo = rows.select(*STATUS_COLUMNS, F.when(F.col("status") == FAILED, FAILED).alias("reason"))
+        if unresolved is not None:
+            todo = todo.unionByName(unresolved.select(*REJECT_COLUMNS), allowMissingColumns=True)
+        else:
+            todo = todo.withColumn("predicted_name", F.lit(None).cast("string"))
         if skip_done:
-            rejects = rejects.join(store.rejects().select("owner_id", "event_id"), ["owner_id", "event_id"],
-                                   "left_anti")
-        rejects.write.mode("append").parquet(store.rejects_path)
-        todo.select(*STATUS.names).write.mode("append").parquet(store.status_path)
+            todo = todo.join(store.outcomes().select("owner_id", "event_id"), ["owner_id", "event_id"], "left_anti")
+        todo = todo.withColumn("id", F.when(uploaded, F.lit(id_base) + F.monotonically_increasing_id()))
+        todo = cut_lineage(todo.withColumn("created_with", F.when(uploaded, created_with)))
+        todo.write.mode("append").parquet(store.outcomes_path)
 
 
 def write_entries_frame(spark: SparkSession, payload: DataFrame, given_entries: DataFrame, store: EntryStore,
@@ -277,7 +266,7 @@ def sync_candidates(events: DataFrame, given_entries: DataFrame, runs: DataFrame
     )
     first = pairs.groupBy("owner_id", "event_id").agg(
         F.min(F.struct("event_to", "run_id"))["run_id"].alias("run_id"))
-    done = store.status().select("owner_id", "event_id").unionByName(store.rejects().select("owner_id", "event_id"))
+    done = store.outcomes().select("owner_id", "event_id")
     return pending.join(first, ["owner_id", "event_id"], "inner").join(done, ["owner_id", "event_id"], "left_anti")
 
 

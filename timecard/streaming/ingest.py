@@ -57,13 +57,11 @@ def _null_safe_anti(new: DataFrame, old: DataFrame, cols: list[str]) -> DataFram
 def merge_responses(responses: DataFrame, table: EventTable) -> int:
     """Merge one batch of responses into the table; returns the number of new event rows."""
     spark = table.spark
-    fresh = earliest_versions(event_rows(responses))
-    new_rows = _null_safe_anti(fresh, table.events(), VERSION_KEY).select(*CALENDAR_EVENT_COLUMNS)
-    bad = quarantine(responses)
-    new_bad = bad.join(table.quarantined().select("response_id"), "response_id", "left_anti")
-    new_rows = cut_lineage(new_rows)
-    new_bad = cut_lineage(new_bad)
+    fresh, bad = earliest_versions(event_rows(responses)), quarantine(responses)
+    # what is new is decided under the lock, so that two writers can't both add a row
     with writer_lock(spark, f"{table.root}/_writer.lock"):
+        new_rows = cut_lineage(_null_safe_anti(fresh, table.events(), VERSION_KEY).select(*CALENDAR_EVENT_COLUMNS))
+        new_bad = cut_lineage(bad.join(table.quarantined().select("response_id"), "response_id", "left_anti"))
         new_rows.write.mode("append").parquet(table.events_path)
         new_bad.write.mode("append").parquet(table.quarantine_path)
     return new_rows.count()
@@ -95,7 +93,3 @@ def ingest_stream(spark: SparkSession, landing: str, table: EventTable, checkpoi
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def empty_responses(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], EVENT_RESPONSES)
