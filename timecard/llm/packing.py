@@ -47,6 +47,8 @@ def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int) -> Iter
         types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)],
                                          names=["doc_id", "piece", "start", "length", "ids_crc32"])
+    # this process goes on to other tasks, whose memory the words would take
+    encoder.clear()
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
