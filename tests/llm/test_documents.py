@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.conftest import WORDS, prose
 from timecard.llm.fingerprints import compare_neighbours, edited_text, similar_documents
 from timecard.llm.near_duplicates import near_duplicates
+from timecard.llm.near_vectors import MIN_COSINE, grow_trees, leaves_of, near_vectors
 from timecard.llm.packing import CAPACITY, best_fit, cut_points, empty_bins, pack_documents
 from timecard.llm.segmentation import SPACE, segment_documents, segmenter
 from timecard.llm.token_counts import count_tokens
@@ -197,3 +198,34 @@ def test_similar_documents_equal_brute_force(spark):
     assert found == {(a, b) for a in texts for b in texts if a % 5 == 0 and a != b
                      and similar(shingles(texts[a]), shingles(texts[b]))}
     assert len(WORDS) == 36
+
+
+def vectors_with_a_dense_group(size: int, dense: int) -> np.ndarray:
+    """Random unit vectors, the first `dense` of them with cosines of about 0.96 among each other."""
+    rows = np.random.default_rng(8).standard_normal((size, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[:dense] = rows[-1] + 0.204 * rows[:dense]
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("total", [50_000, 300_000, 5_000_000])
+def test_links_in_a_dense_group_survive_in_tables_of_any_size(total):
+    rows = vectors_with_a_dense_group(9000, 3000)
+    left, right = rows[:1500], rows[1500:3000]
+    near = (left * right).sum(axis=1) >= MIN_COSINE
+    met = np.zeros(len(left), dtype=bool)
+    for tree in grow_trees(rows, total):
+        leaves = [set(zip(*(x.tolist() for x in leaves_of(tree, side)))) for side in (left, right)]
+        met[[row for row, _ in leaves[0] & leaves[1]]] = True
+    assert near.sum() > 1000 and met[near].mean() > 0.99
+
+
+def test_near_vectors_equal_brute_force(spark):
+    rows = vectors_with_a_dense_group(4000, 1500)
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in near_vectors(table).collect()}
+    links = (rows @ rows.T >= MIN_COSINE).sum(axis=1) - 1
+    assert [found[i].n_links for i in range(len(rows))] == links.tolist()
+    # the last vector is the middle of the dense group
+    assert {i for i, r in found.items() if r.component_id == 0} == {*range(1500), 3999}
+    assert sum(r.kept for r in found.values()) == 2500

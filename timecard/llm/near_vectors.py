@@ -1,8 +1,9 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
-Each tree splits the vectors again and again by a random direction at the sample's median. Vectors close to a split go
-to both sides (spill), so near pairs seldom part, and several independent trees make it rarer still. All vectors that
-share a leaf are compared exactly, in double precision; links are those at or above the threshold.
+Each tree splits the vectors again and again by a random direction, where few vectors lie. Vectors close to a split go
+to both sides (spill), so near pairs seldom part, and several independent trees make it rarer still. A group so dense
+that every split would send most of it to both sides stays whole. All vectors that share a leaf are compared exactly, in
+double precision; links are those at or above the threshold.
 
 The trees are fitted on the driver from a sample of at most `SAMPLE_ROWS` vectors, taken by the hash of their ids.
 Every vector is then sent down every tree by Spark.
@@ -10,6 +11,7 @@ Every vector is then sent down every tree by Spark.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,19 +25,25 @@ from timecard.session import cut_lineage
 
 MIN_COSINE = 0.95
 TREES = 10
-# Rows that a leaf should hold; deeper trees are grown for more rows, as far as the sample allows.
+# Rows that a leaf should hold; smaller parts of the sample are split for more rows, down to twice LEAST_SAMPLE.
 LEAF_ROWS = 400
 SAMPLE_ROWS = 20_000
 LEAST_SAMPLE = 16
-# Half-width of the zone around a split that goes to both sides, in standard deviations of the projections.
-SPILL = 0.12
+# Half-width of the zone around a split that goes to both sides: half the distance of unit vectors at the threshold. Their
+# projections differ by that distance in the root mean square, however close together the other vectors lie.
+SPILL = math.sqrt(2 * (1 - MIN_COSINE)) / 2
+# Directions tried for each split, and the shares of the sample below the thresholds tried along each.
+DIRECTIONS = 8
+SHARES = np.linspace(0.25, 0.75, 9)
+# A node isn't split if one side would keep more than this share of it.
+MOST_KEPT = 0.8
 BLOCK = 1024
 # Leaf numbers of one tree lie in a range of this size.
 TREE_RANGE = 1 << 32
 
 LEAF_SCHEMA = "leaf long, rep long, weight long, leaves array<long>, vector binary"
 
-# direction, threshold, half-width, child below, child above; a leaf is its number
+# direction, threshold, child below, child above; a leaf is its number
 Tree = tuple | int
 
 
@@ -45,18 +53,33 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
-def grow_tree(sample: np.ndarray, depth: int, rng: np.random.Generator, number: int = 1) -> Tree:
-    """Split a sample of unit vectors `depth` times, as long as both sides keep enough rows."""
-    if depth == 0 or len(sample) < 2 * LEAST_SAMPLE:
+def grow_tree(sample: np.ndarray, fewest: float, rng: np.random.Generator, number: int = 1) -> Tree:
+    """Split a sample of unit vectors until parts have under `fewest` rows or can't be split without sharing most of them.
+
+    Of the splits tried, the one that leaves the fewest pairs to compare is taken, so dense groups are rarely cut.
+    """
+    size = len(sample)
+    if size < fewest or number >= TREE_RANGE // 2:
         return number
-    direction = rng.standard_normal(sample.shape[1])
-    along = sample @ direction
-    middle, wide = float(np.median(along)), float(along.std()) * SPILL
-    below = along < middle
-    if not LEAST_SAMPLE <= below.sum() <= len(sample) - LEAST_SAMPLE:
+    directions = rng.standard_normal((DIRECTIONS, sample.shape[1]))
+    along = np.sort(directions @ sample.T, axis=1)
+    middles = along[:, (SHARES * (size - 1)).astype(int)]
+    below = np.array([np.searchsorted(a, m + SPILL) for a, m in zip(along, middles)])
+    above = size - np.array([np.searchsorted(a, m - SPILL) for a, m in zip(along, middles)])
+    best = np.unravel_index(np.argmin(below ** 2 + above ** 2), below.shape)
+    if max(below[best], above[best]) > MOST_KEPT * size:
         return number
-    return (direction, middle, wide, grow_tree(sample[along < middle + wide], depth - 1, rng, 2 * number),
-            grow_tree(sample[along >= middle - wide], depth - 1, rng, 2 * number + 1))
+    direction, middle = directions[best[0]], float(middles[best])
+    along = sample @ direction
+    return (direction, middle, grow_tree(sample[along < middle + SPILL], fewest, rng, 2 * number),
+            grow_tree(sample[along >= middle - SPILL], fewest, rng, 2 * number + 1))
+
+
+def grow_trees(sample: np.ndarray, total: int) -> list[Tree]:
+    """Independent trees for `total` vectors, of which `sample` holds some."""
+    rng = np.random.default_rng(11)
+    fewest = max(2 * LEAST_SAMPLE, LEAF_ROWS * len(sample) / max(1, total))
+    return [grow_tree(sample, fewest, rng) for _ in range(TREES)]
 
 
 def leaves_of(tree: Tree, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,9 +90,9 @@ def leaves_of(tree: Tree, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if isinstance(node, int):
             found.append((rows, np.full(len(rows), node, dtype=np.int64)))
             continue
-        direction, middle, wide, below, above = node
+        direction, middle, below, above = node
         along = vectors[rows] @ direction
-        todo += [(below, rows[along < middle + wide]), (above, rows[along >= middle - wide])]
+        todo += [(below, rows[along < middle + SPILL]), (above, rows[along >= middle - SPILL])]
     return np.concatenate([r for r, _ in found]), np.concatenate([n for _, n in found])
 
 
@@ -162,11 +185,9 @@ def _links(classes: DataFrame) -> DataFrame:
     total = classes.count()
     sample = classes.orderBy(F.xxhash64("rep"), "rep").limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
     width = int(sample.str.len().mode().max()) // 8 if len(sample) else 1
-    rng = np.random.default_rng(11)
     points = _fitted(sample[sample.str.len() == 8 * width].tolist(), width)
-    depth = max(0, int(np.ceil(np.log2(max(1, total) / LEAF_ROWS))))
-    trees = [grow_tree(points, depth, rng) for _ in range(TREES)]
-    dealt = classes.select("rep", "weight", "vector").mapInArrow(_router(trees, width), LEAF_SCHEMA)
+    dealt = (classes.select("rep", "weight", "vector")
+             .mapInArrow(_router(grow_trees(points, total), width), LEAF_SCHEMA))
     # as many rows as the trees have leaves, which the sample bounds
     blocks = (dealt.groupBy("leaf").count().where("count > 1")
               .select("leaf", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
