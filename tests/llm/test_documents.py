@@ -71,6 +71,15 @@ def test_near_duplicates_of_odd_rows(odd_documents):
     assert near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+def test_a_repeated_id_keeps_the_links_of_all_its_texts(spark):
+    first, second, third = prose(31, 60), prose(32, 60), prose(33, 60)
+    rows = [(1, first), (1, second), (2, first), (3, second), (4, first + " end"), (5, second + " end"),
+            (6, third), (7, third + " end"), (7, prose(34, 60)), (8, prose(34, 60)), (9, prose(35, 60))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 6, 7: 6, 8: 6, 9: 9}
+
+
 def test_cut_points_leave_only_the_first_piece_short():
     assert cut_points(5, 8) == [0, 5]
     assert cut_points(8, 8) == [0, 8]

@@ -3,7 +3,7 @@
 A document is the set of its distinct five-word shingles (`timecard.llm.shingles`). Two documents are linked when
 their sets' Jaccard similarity is at least `MIN_PERCENT` per cent. The search goes like this:
 
-1. Documents with equal sets form one class, which its smallest id stands for from then on.
+1. Documents with equal sets form one class, which has a number of its own. Its smallest id stands for it in links.
 2. 128 MinHash samples of each set give 32 bands of four. Classes that share a band are candidates; a pair at the
    threshold shares none once in 200,000 times.
 3. The samples are also folded into a parity bitmap, the odd sketch. The number of differing bits of two sketches
@@ -89,12 +89,15 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets of the texts that belong to the class they are joined with. Columns: class, its id, its key, and the text."""
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
             part = batch.slice(at, 512)
-            sets = [s.tobytes() for s in shingle_sets(part.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([part.column(0).cast(pa.int64()), pa.array(sets, pa.binary())],
-                                             names=["rep", "shingles"])
+            sets = list(shingle_sets(part.column(3).to_pylist()))
+            own = [len(s) > 0 and _set_key(s) == key for s, key in zip(sets, part.column(2).to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), part.column(1), pa.array([s.tobytes() for s in sets], pa.binary())],
+                names=["class", "rep", "shingles"]).filter(pa.array(own, pa.bool_()))
 
 
 def sketch_similarity(left: Column, right: Column) -> Column:
@@ -160,16 +163,19 @@ def _spanning_links(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Confirmed links between classes (rep, n, sketch, bands): all in small bands, a spanning forest in large ones."""
-    bands = classes.select("rep", F.explode("bands").alias("band"))
+    """Confirmed links between classes: all in small bands, a spanning forest in large ones.
+
+    `classes` has class, rep, set_key, n_shingles, sketch and bands. Links name the classes by rep.
+    """
+    bands = classes.select("class", F.explode("bands").alias("band"))
     sizes = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     shared = cut_lineage(bands.join(sizes, "band"))
 
-    few = shared.where(F.col("members") <= PAIRWISE_MAX).select("band", "rep")
-    pairs = (few.select("band", F.col("rep").alias("src")).join(few.select("band", F.col("rep").alias("dst")), "band")
+    few = shared.where(F.col("members") <= PAIRWISE_MAX).select("band", "class")
+    pairs = (few.select("band", F.col("class").alias("src")).join(few.select("band", F.col("class").alias("dst")), "band")
              .where("src < dst").select("src", "dst").distinct())
-    facts = classes.select("rep", "n_shingles", "sketch")
-    a, b = (facts.select(F.col("rep").alias(name), F.struct("n_shingles", "sketch").alias(f"of_{name}"))
+    facts = classes.select("class", "n_shingles", "sketch")
+    a, b = (facts.select(F.col("class").alias(name), F.struct("n_shingles", "sketch").alias(f"of_{name}"))
             for name in ("src", "dst"))
     low, high = (f("of_src.n_shingles", "of_dst.n_shingles") for f in (F.least, F.greatest))
     likely = cut_lineage(
@@ -177,19 +183,22 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         .where(sketch_similarity(F.col("of_src.sketch"), F.col("of_dst.sketch")) >= SKETCH_FLOOR).select("src", "dst"))
 
     many = shared.where(F.col("members") > PAIRWISE_MAX)
-    wanted = (likely.select(F.col("src").alias("doc_id")).union(likely.select("dst"))
-              .union(many.select("rep")).distinct())
-    sets = cut_lineage(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-                       .mapInArrow(_full_sets, "rep long, shingles binary"))
-    confirmed = (likely.join(sets.select(F.col("rep").alias("src"), F.col("shingles").alias("a")), "src")
-                 .join(sets.select(F.col("rep").alias("dst"), F.col("shingles").alias("b")), "dst")
-                 .select("src", "dst", "a", "b").mapInArrow(_confirm_pairs, "src long, dst long"))
+    wanted = (likely.select(F.col("src").alias("class")).union(likely.select("dst"))
+              .union(many.select("class")).distinct())
+    wanted = classes.select("class", "rep", "set_key").join(wanted, "class", "left_semi")
+    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), F.col("text").cast("string"))
+    sets = cut_lineage(texts.join(wanted, "rep").select("class", "rep", "set_key", "text")
+                       .mapInArrow(_full_sets, "class long, rep long, shingles binary"))
+    a, b = (sets.select(F.col("class").alias(name), F.col("rep").alias(f"{name}_rep"), F.col("shingles").alias(f"{name}_set"))
+            for name in ("src", "dst"))
+    confirmed = (likely.join(a, "src").join(b, "dst").select("src_rep", "dst_rep", "src_set", "dst_set")
+                 .toDF("src", "dst", "a", "b").mapInArrow(_confirm_pairs, "src long, dst long"))
 
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("rep"), blocks).cast("int")
+    own = F.pmod(F.xxhash64("class"), blocks).cast("int")
     dealt = (many.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("band", "rep", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    forest = (dealt.join(sets, "rep").groupBy("band", "i", "j")
+             .select("band", "class", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    forest = (dealt.join(sets, "class").groupBy("band", "i", "j")
               .applyInPandas(_spanning_links, "src long, dst long"))
     return confirmed.union(forest)
 
@@ -200,17 +209,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Returns one row for each row of `docs`: doc_id, n_shingles (size of its set), component_id (smallest doc_id that
     links reach from it, itself included) and kept (it is that smallest one). Null, empty and blank texts have no
     shingles and link with nothing. A row without doc_id links with nothing, has no component_id, and is kept. Rows
-    that repeat a doc_id count as one document.
+    that repeat a doc_id count as one document, which links whatever any of its texts links with.
     """
     found = cut_lineage(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                         .mapInArrow(_signatures, SIGNATURE_SCHEMA))
     usable = found.where("doc_id is not null and set_key is not null")
     classes = cut_lineage(usable.groupBy("set_key").agg(F.min_by(
         F.struct(F.col("doc_id").alias("rep"), "n_shingles", "bands", "sketch"), "doc_id").alias("c"))
-        .select("set_key", "c.*").dropDuplicates(["rep"]))
-    near = connected_components(_links(docs, classes))
-    merged = (usable.groupBy("doc_id", "set_key").count().drop("count").join(classes.select("set_key", "rep"), "set_key")
-              .join(near.withColumnRenamed("node", "rep"), "rep", "left")
+        .select(F.monotonically_increasing_id().alias("class"), "set_key", "c.*"))
+    members = cut_lineage(usable.select("doc_id", "set_key").distinct().join(classes.select("set_key", "rep"), "set_key")
+                          .select("doc_id", "rep"))
+    several = members.groupBy("doc_id").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
+    same = members.join(several, "doc_id", "left_semi").select("doc_id", "rep")
+    near = connected_components(_links(docs, classes).union(same))
+    merged = (members.join(near.withColumnRenamed("node", "rep"), "rep", "left")
               .groupBy("doc_id").agg(F.min(F.coalesce("component", "rep")).alias("component_id")))
     component = F.coalesce("component_id", "doc_id")
     return (found.select("doc_id", "n_shingles").join(merged, "doc_id", "left")
