@@ -6,33 +6,57 @@ labels, and returns a DataFrame. Every stage's result is written and read again,
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from timecard.llm import quality, toxicity
 from timecard.llm.near_duplicates import near_duplicates
 from timecard.llm.packing import pack_documents
-from timecard.llm.quality import score_quality
 from timecard.llm.token_ids import tokenizer_path
-from timecard.llm.toxicity import score_toxicity
 from timecard.session import scratch_path
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id isn't among the rejected ones; rows without doc_id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _where_text(docs: DataFrame, keep: Callable[[list[str | None]], np.ndarray]) -> DataFrame:
+    """The rows of `docs` whose own text `keep` accepts, whatever their ids are."""
+    at = docs.columns.index("text")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 256):
+                part = batch.slice(low, 256)
+                yield part.filter(pa.array(keep(part.column(at).to_pylist()), pa.bool_()))
+    return docs.mapInArrow(kept, docs.schema)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    scored = score_toxicity(docs, spark.read.parquet(f"{base}/labels.parquet"))
-    return _without(docs, scored.where("predicted = 1"))
+    weights = toxicity.fitted_weights(docs, spark.read.parquet(f"{base}/labels.parquet"))
+    return _where_text(docs, lambda texts: toxicity.text_scores(texts, weights) < toxicity.THRESHOLD)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    scored = score_quality(docs, spark.read.parquet(f"{base}/labels.parquet"))
-    return _without(docs, scored.where("predicted = 0"))
+    model = quality.fitted_vote(docs, spark.read.parquet(f"{base}/labels.parquet"))
+    return _where_text(docs, lambda texts: model.scores(texts) >= quality.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Keep one row of each group: that with the smallest doc_id, or any if none has one.
+
+    Rows are told apart by a number of their own, since ids can be missing or repeated. It is written with them, as the
+    rows are read several times.
+    """
+    path = scratch_path(spark, "numbered")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_number"))
+    kept = (groups.select(F.col("doc_id").alias("row_number"), "component_id")
+            .join(rows.select("row_number", "doc_id"), "row_number")
+            .groupBy("component_id").agg(first.alias("first")).select("first.row_number"))
+    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -98,14 +98,19 @@ def _scorer(model: NeighbourVote) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return score
 
 
+def fitted_vote(docs: DataFrame, labels: DataFrame) -> NeighbourVote:
+    """Learn from the labelled texts of `docs` that aren't held out."""
+    rows = fitting_rows(docs, labels, "quality", DOCUMENTS_PER_CLASS)
+    return NeighbourVote(rows["text"].tolist(), rows["label"].to_numpy())
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every whole text of `docs` (doc_id, text); `labels` has doc_id and quality (0 or 1).
 
     Returns doc_id, held_out (its label was kept from fitting), score (0 to 1, higher: likelier good) and predicted (1
     from THRESHOLD on). Null and very short texts get the mean of the labels used for fitting, or a half without any.
     """
-    rows = fitting_rows(docs, labels, "quality", DOCUMENTS_PER_CLASS)
-    model = NeighbourVote(rows["text"].tolist(), rows["label"].to_numpy())
+    model = fitted_vote(docs, labels)
     scored = (docs.select(F.col("doc_id").cast("long"), held_out(F.col("doc_id")).alias("held_out"),
                           F.col("text").cast("string"))
               .mapInArrow(_scorer(model), "doc_id long, held_out boolean, score double"))

@@ -221,6 +221,13 @@ def _scorer(weights: Weights) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return score
 
 
+def fitted_weights(docs: DataFrame, labels: DataFrame) -> Weights:
+    """Train on the labelled texts of `docs` that aren't held out."""
+    rows = fitting_rows(docs, labels, "toxic", DOCUMENTS_PER_CLASS)
+    order = np.random.default_rng(5).permutation(len(rows))
+    return train(rows["text"].to_numpy()[order].tolist(), rows["label"].to_numpy()[order])
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every whole text of `docs` (doc_id, text); `labels` has doc_id and toxic (0 or 1).
 
@@ -228,9 +235,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     from THRESHOLD on). Null, empty and blank texts get the score of a window without words. Without labels of both
     classes, every text gets the labels' mean.
     """
-    rows = fitting_rows(docs, labels, "toxic", DOCUMENTS_PER_CLASS)
-    order = np.random.default_rng(5).permutation(len(rows))
-    weights = train(rows["text"].to_numpy()[order].tolist(), rows["label"].to_numpy()[order])
+    weights = fitted_weights(docs, labels)
     scored = (docs.select(F.col("doc_id").cast("long"), held_out(F.col("doc_id")).alias("held_out"),
                           F.col("text").cast("string"))
               .mapInArrow(_scorer(weights), "doc_id long, held_out boolean, score double"))
