@@ -11,10 +11,11 @@ DEFAULT_PID = -1
 DEFAULT_DESCRIPTION = "na"
 
 
-def normalise_entries(entries: DataFrame) -> DataFrame:
-    """owner_id, entry_id, start instant, description, duration and pid per entry."""
+def normalise_entries(entries: DataFrame, carry: list[str] = ()) -> DataFrame:
+    """owner_id, entry_id, start instant, description, duration and pid per entry; columns in `carry` pass through."""
     cols = set(entries.columns)
     return entries.select(
+        *carry,
         "owner_id",
         F.col("id").alias("entry_id"),
         instant("start").alias("start_tm"),

@@ -42,6 +42,18 @@ def _attendee_order() -> list:
     ]
 
 
+def _event_order(full_row: bool) -> list:
+    return [
+        instant("updated").desc_nulls_last(),
+        F.col("landed_at").desc_nulls_last(),
+        F.col("sequence").desc_nulls_last(),
+        F.col("etag").desc_nulls_last(),
+        *[F.col(c).desc_nulls_last() for c in FEATURE_TIE_BREAKERS],
+        *_attendee_order(),
+        *([F.col(c).desc_nulls_last() for c in OTHER_TIE_BREAKERS] if full_row else []),
+    ]
+
+
 def latest_event_versions(events: DataFrame, full_row: bool = True) -> DataFrame:
     """Newest landed version of each (owner_id, id); all columns unchanged.
 
@@ -51,15 +63,7 @@ def latest_event_versions(events: DataFrame, full_row: bool = True) -> DataFrame
     remaining ties, which is enough when only those columns are used.
     Cancelled versions are kept.
     """
-    w = Window.partitionBy("owner_id", "id").orderBy(
-        instant("updated").desc_nulls_last(),
-        F.col("landed_at").desc_nulls_last(),
-        F.col("sequence").desc_nulls_last(),
-        F.col("etag").desc_nulls_last(),
-        *[F.col(c).desc_nulls_last() for c in FEATURE_TIE_BREAKERS],
-        *_attendee_order(),
-        *([F.col(c).desc_nulls_last() for c in OTHER_TIE_BREAKERS] if full_row else []),
-    )
+    w = Window.partitionBy("owner_id", "id").orderBy(*_event_order(full_row))
     return events.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -69,11 +73,39 @@ def current_events(events: DataFrame) -> DataFrame:
     return latest.filter(~F.col("status").eqNullSafe("cancelled"))
 
 
-def dedupe_time_entries(entries: DataFrame) -> DataFrame:
-    """Latest version of each entry id by its `at` instant (null or unparseable last)."""
-    w = Window.partitionBy("id").orderBy(
+def _entry_order() -> list:
+    return [
         instant("at").desc_nulls_last(),
         F.col("at").desc_nulls_last(),
         *[F.col(c).desc_nulls_last() for c in ENTRY_TIE_BREAKERS],
-    )
+    ]
+
+
+def dedupe_time_entries(entries: DataFrame) -> DataFrame:
+    """Latest version of each entry id by its `at` instant (null or unparseable last)."""
+    w = Window.partitionBy("id").orderBy(*_entry_order())
     return entries.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def _with_validity(rows: DataFrame, key: list[str], order: list, known_at: str) -> DataFrame:
+    """Rows that were the newest known version of their key at some time, with the span in which they were.
+
+    A row is known from `known_at` on. It counts from then until a newer version becomes known; one that was overtaken
+    before it became known never counted. known_until is null for versions that still count.
+    """
+    known = rows.where(F.col(known_at).isNotNull()).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    by_time = Window.partitionBy(*key).orderBy(known_at)  # rows known since the same time count together
+    leading = known.withColumn("_best", F.min("_rank").over(by_time)).where(F.col("_rank") == F.col("_best"))
+    return (leading.withColumn("known_until", F.lead(known_at).over(by_time))
+            .withColumnRenamed(known_at, "known_from").drop("_rank", "_best"))
+
+
+def event_version_spans(events: DataFrame) -> DataFrame:
+    """Event versions with known_from and known_until, the span in which each was its event's newest landed version."""
+    return _with_validity(events.withColumn("_landed", F.col("landed_at")), ["owner_id", "id"], _event_order(False), "_landed")
+
+
+def entry_version_spans(entries: DataFrame) -> DataFrame:
+    """Entry versions with known_from and known_until, the span in which each was its entry's latest change."""
+    return _with_validity(entries.withColumn("_changed", instant("at")), ["id"], _entry_order(), "_changed")

@@ -9,10 +9,9 @@ from timecard.functions.instants import instant
 from timecard.operators.events import accepted, eligible, not_out_of_office, with_event_fields
 from timecard.operators.versions import latest_event_versions
 from timecard.plans.meetings import current_entries
+from timecard.plans.sync import ENTRY_TAG
 from timecard.plans.tables import Tables
 
-SYNC_CLIENT = "sync_app"
-
 
 def _attended(fields: DataFrame) -> DataFrame:
     return eligible(fields.where("not status <=> 'cancelled'"))
@@ -45,7 +44,7 @@ def stale_entries_frame(events: DataFrame, entries: DataFrame) -> DataFrame:
         "owner_id", "entry_id", "event_id", reason.alias("reason"), "start_tm", "summary", "duration")
 
 
-def prediction_corrections_frame(versions: DataFrame, projects: DataFrame, client: str = SYNC_CLIENT) -> DataFrame:
+def prediction_corrections_frame(versions: DataFrame, projects: DataFrame, client: str = ENTRY_TAG) -> DataFrame:
     """Per project that the sync chose: its entries, and how many now have another project or none.
 
     `versions` has every landed version of each entry. The sync's entries are those that `client` created with a

@@ -15,23 +15,23 @@ def _desc(cols: list[str]) -> str:
     return ", ".join(f"{c} DESC NULLS LAST" for c in quoted)
 
 
-_LATEST = f"""
-latest AS (
-  SELECT * EXCLUDE (_rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY owner_id, id
-      ORDER BY {instant_sql('updated')} DESC NULLS LAST, landed_at DESC NULLS LAST,
+EVENT_ORDER = f"""{instant_sql('updated')} DESC NULLS LAST, landed_at DESC NULLS LAST,
                sequence DESC NULLS LAST, etag DESC NULLS LAST, {_desc(FEATURE_TIE_BREAKERS)},
                len(attendees) DESC NULLS LAST,
                array_to_string(list_transform(attendees, lambda a: a.email), ',') DESC NULLS LAST,
                array_to_string(list_transform(attendees, lambda a: a.responseStatus), ',') DESC NULLS LAST,
                array_to_string(list_transform(attendees, lambda a: CAST(a.self AS VARCHAR)), ',') DESC NULLS LAST,
-               {_desc(OTHER_TIE_BREAKERS)}) AS _rn
+               {_desc(OTHER_TIE_BREAKERS)}"""
+
+_LATEST = f"""
+latest AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY owner_id, id ORDER BY {EVENT_ORDER}) AS _rn
     FROM calendar_events) WHERE _rn = 1)"""
 
 _FIELDS = """
 fields_of_{src} AS (
-  SELECT owner_id, id AS event_id, creator.email AS creator, summary, eventType,
+  SELECT {carry}owner_id, id AS event_id, creator.email AS creator, summary, eventType,
          coalesce(colorId, '99') AS colorId, summary AS description,
          CASE WHEN coalesce(len(attendees), 0) > 0 THEN attendees[1].email ELSE '' END AS first_attendee,
          CASE WHEN coalesce(len(attendees), 0) > 1 THEN attendees[2].email ELSE '' END AS second_attendee,
@@ -49,6 +49,12 @@ fields_of_{src} AS (
               ELSE list_filter(attendees, lambda a: a.self)[1].responseStatus END AS response
   FROM {src})""".replace("{start_tm}", instant_sql("start.dateTime")).replace("{end_tm}", instant_sql('"end".dateTime'))
 
+
+def fields(src: str, carry: str = "") -> str:
+    """The derived fields of the event rows in `src`, and the columns in `carry`."""
+    return _FIELDS.replace("{src}", src).replace("{carry}", carry)
+
+
 _CURRENT = """
 cur AS (SELECT * FROM latest WHERE status IS DISTINCT FROM 'cancelled')"""
 
@@ -73,7 +79,7 @@ def _with(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
 
 
-BASE = _with(_LATEST, _CURRENT, _FIELDS.replace("{src}", "cur"), _FIELDS.replace("{src}", "latest"), _ELIGIBLE, _ENTRIES)
+BASE = _with(_LATEST, _CURRENT, fields("cur"), fields("latest"), _ELIGIBLE, _ENTRIES)
 
 LATEST_EVENT_VERSIONS_SQL = _with(_LATEST) + "\nSELECT * FROM latest"
 

@@ -6,7 +6,9 @@ the brute-force statement of what the bucketed Spark joins return.
 
 from __future__ import annotations
 
-from timecard.plans.meetings_sql import BASE, MATCHED, PENDING
+from timecard.functions.instants import instant_sql
+from timecard.plans.meetings_sql import BASE, EVENT_ORDER, MATCHED, PENDING, fields
+from timecard.plans.sync import ENTRY_TAG
 
 _HOURS = r"""
 runs_d AS (SELECT DISTINCT ON (run_id) * FROM runs),
@@ -60,7 +62,7 @@ SELECT owner_id, event_id, summary AS description, CAST([] AS VARCHAR[]) AS tags
          replace(regexp_extract(start_iso, '(Z|[+-]\d{2}:\d{2})$', 1), 'Z', '+00:00') END AS start,
        CASE WHEN end_tm IS NOT NULL THEN substr(end_iso, 1, 19) ||
          replace(regexp_extract(end_iso, '(Z|[+-]\d{2}:\d{2})$', 1), 'Z', '+00:00') END AS stop,
-       CAST(NULL AS BIGINT) AS pid, 'timecard' AS created_with
+       CAST(NULL AS BIGINT) AS pid, '""" + ENTRY_TAG + """' AS created_with
 FROM pending"""
 
 LOGGING_COVERAGE_SQL = BASE + "," + MATCHED + """
@@ -94,3 +96,26 @@ SELECT owner_id, CAST(date_trunc('week', start_tm) AS DATE) AS week_start, count
        CAST(coalesce(sum(((CAST(floor((epoch_us(end_tm) - epoch_us(start_tm)) / 1000000) AS BIGINT) % 86400)
                           + 86400) % 86400), 0) AS BIGINT) AS pending_seconds
 FROM pending GROUP BY ALL"""
+
+
+REPLAY_SYNC_SQL = "WITH " + _HOURS + f""",
+landed AS (
+  SELECT w.run_id, e.*, row_number() OVER (PARTITION BY w.run_id, e.owner_id, e.id ORDER BY {EVENT_ORDER}) AS _rn
+  FROM windows w JOIN calendar_events e ON e.owner_id = w.owner_id AND e.landed_at <= w.event_to),
+known AS (SELECT * FROM landed WHERE _rn = 1 AND status IS DISTINCT FROM 'cancelled'),
+{fields('known', 'run_id, ')},
+changed AS (
+  SELECT w.run_id, n.*, row_number() OVER (PARTITION BY w.run_id, n.id ORDER BY {instant_sql('"at"')} DESC, "at" DESC) AS _rn
+  FROM windows w JOIN time_entries n ON n.owner_id = w.owner_id AND {instant_sql('"at"')} <= w.event_to),
+candidates AS (
+  SELECT f.run_id, f.owner_id, f.event_id, f.start_tm, f.summary, w.event_to AS as_of
+  FROM fields_of_known f JOIN windows w USING (run_id)
+  WHERE f.end_tm > w.event_from AND f.start_tm < w.event_to AND f.eventType IS DISTINCT FROM 'outOfOffice'
+    AND f.response IS NOT DISTINCT FROM 'accepted' AND NOT EXISTS (
+      SELECT 1 FROM changed n WHERE n._rn = 1 AND n.run_id = f.run_id AND {instant_sql('n.start')} = f.start_tm
+        AND n.description IS NOT DISTINCT FROM f.summary AND (n.pid IS NOT NULL OR n.duration IS NOT NULL))),
+written AS (
+  SELECT *, rank() OVER (PARTITION BY owner_id, start_tm, summary ORDER BY as_of, run_id) AS turn FROM candidates)
+SELECT run_id, owner_id, event_id, start_tm, summary,
+       row_number() OVER (PARTITION BY owner_id, event_id ORDER BY as_of, run_id) > 1 AS rewritten
+FROM written WHERE turn = 1"""
