@@ -79,11 +79,12 @@ def test_alignment_matches_a_plain_one(spark, monkeypatch, byte_tokenizer, piece
         monkeypatch.setattr(token_alignment, name, value)
     if "BLOCK_CHARACTERS" in limits:  # tasks have their own copy of the limits, so align here
         known = token_alignment.aligner(byte_tokenizer, piece_model)
-        found = np.zeros((4, len(texts)), dtype=int)
-        for block in known.links(texts):
-            for row, bounds in zip(found, (block.first_bounds, block.second_bounds, block.group_bounds, block.link_bounds)):
-                np.add.at(row, block.owners, np.diff(bounds, prepend=0))
-        assert found.T.tolist() == [list(row[:4]) for row in plain_alignment(texts, byte_tokenizer, piece_model)]
+        known.forget()
+        found = np.zeros((len(texts), 4), dtype=int)
+        for block in known.blocks(texts):
+            np.add.at(found, block.owners, block.sums(known.sizes))
+            known.forget()
+        assert found.tolist() == [list(row[:4]) for row in plain_alignment(texts, byte_tokenizer, piece_model)]
         return
     docs = spark.createDataFrame([(i if i else None, t, "x") for i, t in enumerate(texts)],
                                  "doc_id long, text string, n_links string").repartition(4)

@@ -1,6 +1,7 @@
 """Alignment of two tokenizers over whole texts: which tokens share bytes, and how often each pair of ids does.
 
-Tokens of both tokenizers are laid over a text's bytes; two that overlap are linked. Pairs of ids are counted over all
+Tokens of both tokenizers are laid over a text's bytes; two that overlap are linked. Words align alike wherever they
+stand, so each process keeps the alignment of those it has met. Pairs of ids are counted over all
 texts and given to the texts again in a second pass. For that, a minimal perfect hash numbers the distinct pairs from 0
 without gaps, so that counts are plain vectors: each task adds up its own, and a tree of sums makes one of them. The pair
 stored under a number verifies every look-up. Pairs are dealt into slices by hash. If they are too many to be sent out at
@@ -12,25 +13,28 @@ from __future__ import annotations
 import functools
 import hashlib
 import itertools
+import json
 import re
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timecard.llm.shingles import mix
-from timecard.llm.token_ids import BYTE_LETTERS, WordEncoder, tokenizer_path
+from timecard.llm.token_ids import BYTE_LETTERS, tokenizer_path
 from timecard.session import cut_lineage, scratch_path
 
 BLOCK_CHARACTERS = 1 << 20
 # Pairs in one slice, and slices sent out at once: 16 bytes a pair, 270 MB at most.
 SLICE_PAIRS, SLICES_AT_ONCE = 1 << 20, 16
-# Distinct pairs that a task adds up before it passes them on.
-TASK_PAIRS = 1 << 22
+# Words whose alignment a process keeps, and their characters; beyond either it starts anew.
+MAX_WORDS, MAX_CHARACTERS = 500_000, 1 << 25
 # Counts in one piece of a vector; tasks that make vectors, and vectors added up at once: two levels make one of all.
 VECTOR_PIECE, LEAVES, FAN_IN = 1 << 16, 256, 16
 
@@ -41,13 +45,16 @@ RESULT_SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long,
                  "groups_sha256 string")
 PARTIAL_SCHEMA = "doc_id long, text string, n_best long, count_sum long"
 
-# Both tokenizers start a token at a single space between other characters.
-_cut = re.compile(r"(?<! ) (?=\S)")
+# Both tokenizers start a token at a single space between other characters, so words cut there align by themselves.
+_cut = re.compile(r"(?<=[^ ]) (?=\S)")
+# How byte-level tokenizer files split a text before they merge its bytes. Their ids are in the order of the merges.
+SPLITTER = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LINE_WORDS = 200  # words that the piece model encodes at once; it is slower on longer lines
 _GOLDEN = 0x9E3779B97F4A7C15
 
 
 def _parts(text: str) -> Iterator[str]:
-    """Cut a long text at single spaces, which are left out, into parts of about BLOCK_CHARACTERS."""
+    """Cut a long text between words into parts of about BLOCK_CHARACTERS."""
     at = 0
     while at < len(text):
         found = _cut.search(text, at + BLOCK_CHARACTERS)
@@ -57,27 +64,29 @@ def _parts(text: str) -> Iterator[str]:
 
 
 class Links:
-    """Links between the tokens of a block of parts, as arrays; the last of each kind's bounds ends the last part."""
+    """Links between the tokens of words that lie end to end, as arrays.
 
-    def __init__(self, owners: Sequence[int], ends: np.ndarray, first: np.ndarray, second: np.ndarray,
+    `sizes` has each word's tokens of both kinds, groups and links. `first` and `second` are the ids of all tokens, `a` and
+    `b` those of the links.
+    """
+
+    def __init__(self, word_ends: np.ndarray, first: np.ndarray, second: np.ndarray,
                  first_ends: np.ndarray, second_ends: np.ndarray) -> None:
-        self.owners, self.first, self.second = np.array(owners), first, second
-        at_first, at_second = (np.zeros(int(ends[-1]) + 1, dtype=bool) for _ in range(2))
+        self.first, self.second = first, second
+        at_first, at_second = (np.zeros(int(word_ends[-1]) + 1, dtype=bool) for _ in range(2))
         at_first[first_ends], at_second[second_ends] = True, True
-        self.shared = at_first & at_second
+        shared = at_first & at_second
         # between two neighbouring ends lie the bytes that just one pair of tokens shares
         places = np.flatnonzero(at_first | at_second)
         self.a, self.b = (ids[np.cumsum(marks)[places] - marks[places]]
                           for ids, marks in ((first, at_first), (second, at_second)))
-        self.first_bounds = np.searchsorted(first_ends, ends, side="right")
-        self.second_bounds = np.searchsorted(second_ends, ends, side="right")
-        self.link_bounds = np.searchsorted(places, ends, side="right")
-        self.group_bounds = np.cumsum(self.shared)[ends]
-        self.first_opens = np.append(True, self.shared[first_ends[:-1]])
-        self.second_opens = np.append(True, self.shared[second_ends[:-1]])
+        bounds = [np.searchsorted(ends, word_ends, side="right") for ends in (first_ends, second_ends, np.flatnonzero(shared), places)]
+        self.sizes = np.diff(np.array(bounds), axis=1, prepend=0).T
+        self.first_opens = np.append(True, shared[first_ends[:-1]])
+        self.second_opens = np.append(True, shared[second_ends[:-1]])
 
     def spelled_groups(self, spellings: list[bytes]) -> Iterator[bytes]:
-        """Each part's groups as `;a1,a2|b1;a3|b2,b3`, from the spellings of `,id`, `;id` and `|id`."""
+        """Each word's groups as `;a1,a2|b1;a3|b2,b3`, from the spellings of `,id`, `;id` and `|id`."""
         size = len(spellings) // 3
         first_at, second_at = np.flatnonzero(self.first_opens), np.flatnonzero(self.second_opens)
         order = np.empty(len(self.first) + len(self.second), dtype=np.int64)
@@ -86,27 +95,36 @@ class Links:
         order[np.arange(len(self.second)) + after] = self.second + 2 * size * self.second_opens
         items = list(map(spellings.__getitem__, order.tolist()))
         low = 0
-        for high in (self.first_bounds + self.second_bounds).tolist():
+        for high in np.cumsum(self.sizes[:, :2].sum(axis=1)).tolist():
             yield b"".join(items[low:high])
             low = high
 
 
-def _per_part(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return np.diff(np.append(0, np.cumsum(values))[bounds], prepend=0)
+class Block(NamedTuple):
+    """Parts of texts: the number of each part's text, where its words end, and the numbers of all words."""
+
+    owners: np.ndarray
+    ends: np.ndarray
+    words: np.ndarray
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Sums over each part's words of `values`, which has a row for each known word."""
+        return np.add.reduceat(values[self.words], np.append(0, self.ends[:-1]), axis=0)
 
 
 class Aligner:
-    """Both tokenizers of one process, and the bytes of their tokens."""
+    """Both tokenizers of one process, and the alignment of the words it has met."""
 
     def __init__(self, byte_path: str, piece_path: str) -> None:
-        self.first = WordEncoder(byte_path)
-        # special tokens written in a text are plain text
-        self.first.tokenizer.encode_special_tokens, self.first.added_pattern = True, None
+        with open(byte_path, encoding="utf-8") as file:
+            known = json.load(file)
         letters = {letter: byte for byte, letter in BYTE_LETTERS.items()}
-        vocabulary = sorted((n, token) for token, n in self.first.tokenizer.get_vocab().items())
-        self.first_bytes = [b""] * (vocabulary[-1][0] + 1)
-        for number, token in vocabulary:
-            self.first_bytes[number] = bytes(letters[c] for c in token)
+        special = {token["content"] for token in known["added_tokens"]}  # those written in a text are plain text
+        ids = {bytes(letters[c] for c in token): n for token, n in known["model"]["vocab"].items() if token not in special}
+        self.first = tiktoken.Encoding("byte-level", pat_str=SPLITTER, mergeable_ranks=ids, special_tokens={})
+        self.first_bytes = [b""] * (max(ids.values()) + 1)
+        for spelling, number in ids.items():
+            self.first_bytes[number] = spelling
         self.second = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         pieces = self.second.id_to_piece(list(range(self.second.get_piece_size())))
         self.second_bytes = [bytes([int(piece[3:5], 16)]) if self.second.is_byte(n) else piece.replace("▁", " ").encode()
@@ -115,38 +133,86 @@ class Aligner:
                                                for known in (self.first_bytes, self.second_bytes))
         self.spellings = [b"%s%d" % (sign, n) for sign in (b",", b";", b"|")
                           for n in range(max(len(self.first_bytes), len(pieces)))]
-
-    def _encoded(self, parts: list[tuple[int, str]]) -> Iterator[Links]:
-        """Links of (owner, text) parts; those that a tokenizer does not give back byte for byte are left out."""
+        self.forget()
+
+    def forget(self) -> None:
+        """Forget all words."""
+        self.words, self.groups, self.characters = {}, [], 0
+        # by word: tokens of both kinds, groups, links; whether both tokenizers give its bytes back; linked pairs
+        self.sizes, self.faithful = np.zeros((0, 4), dtype=np.int64), np.zeros(0, dtype=bool)
+        self.pairs = np.zeros(0, dtype=np.int64)
+
+    def full(self) -> bool:
+        return len(self.words) > MAX_WORDS or self.characters > MAX_CHARACTERS
+
+    def _learn(self, words: list[str]) -> None:
+        """Align new words, each after a space."""
+        self.characters += sum(map(len, words))
+        # words with white space at an end may align otherwise next to others
+        alone = [word[0].isspace() or word[-1] == " " for word in words]
+        self._add([word for word, odd in zip(words, alone) if not odd])
+        for word in itertools.compress(words, alone):
+            self._add([word])
+
+    def _add(self, words: list[str]) -> None:
+        if not words:
+            return
+        text = " ".join(words)
+        whole = b" " + text.encode()
+        a = np.array(self.first.encode_ordinary(" " + text))
+        lines = [" ".join(words[at:at + LINE_WORDS]) for at in range(0, len(words), LINE_WORDS)]
+        b = np.array(list(itertools.chain.from_iterable(self.second.encode(lines, num_threads=1))))
+        faithful = b"".join(map(self.second_bytes.__getitem__, b.tolist())) == whole  # the byte-level one always is
+        if not faithful and len(words) > 1:
+            self._add(words[:len(words) // 2])
+            self._add(words[len(words) // 2:])
+            return
+        self.words.update(zip(words, itertools.count(len(self.words))))
+        self.faithful = np.append(self.faithful, np.full(len(words), faithful))
+        if faithful:
+            links = Links(np.cumsum([len(word.encode()) + 1 for word in words]), a, b,
+                          np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b]))
+            self.sizes = np.concatenate([self.sizes, links.sizes])
+            self.groups += links.spelled_groups(self.spellings)
+            self.pairs = np.append(self.pairs, links.a * len(self.second_bytes) + links.b)
+        else:
+            self.sizes = np.concatenate([self.sizes, np.zeros((1, 4), dtype=np.int64)])
+            self.groups.append(b"")
+
+    def _numbered(self, parts: list[tuple[int, str]]) -> Block:
+        split = [_cut.split(text) for _, text in parts]
+        words = list(itertools.chain.from_iterable(split))
+        new = set(words).difference(self.words)
+        if new:
+            self._learn(list(new))
+        numbers = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        return Block(np.array([owner for owner, _ in parts]), np.cumsum([len(s) for s in split]), numbers)
+
+    def _whole(self, parts: list[tuple[int, str]]) -> Iterator[Block]:
+        """The parts, without those that a tokenizer does not give back byte for byte."""
         if not parts:
             return
-        texts = [text for _, text in parts]
-        first = np.frombuffer(b"".join([self.first.encode(" " + text) for text in texts]), dtype="<u4").astype(np.int64)
-        second = np.fromiter(itertools.chain.from_iterable(self.second.encode(texts, num_threads=1)), dtype=np.int64)
-        given = [b" " + text.encode() for text in texts]
-        whole = b"".join(given)
-        if (b"".join(map(self.first_bytes.__getitem__, first.tolist())) == whole
-                and b"".join(map(self.second_bytes.__getitem__, second.tolist())) == whole):
-            yield Links([owner for owner, _ in parts], np.cumsum([len(g) for g in given]), first, second,
-                        np.cumsum(self.first_sizes[first]), np.cumsum(self.second_sizes[second]))
-        elif len(parts) > 1:
-            yield from self._encoded(parts[:len(parts) // 2])
-            yield from self._encoded(parts[len(parts) // 2:])
-
-    def links(self, texts: Sequence[str | None]) -> Iterator[Links]:
-        """Links of whole texts, in blocks of about BLOCK_CHARACTERS."""
+        block = self._numbered(parts)
+        good = block.sums(~self.faithful) == 0
+        if good.all():
+            yield block
+        elif good.any():
+            yield self._numbered([part for part, kept in zip(parts, good) if kept])
+
+    def blocks(self, texts: Sequence[str | None]) -> Iterator[Block]:
+        """The words of whole texts, in blocks of about BLOCK_CHARACTERS. Words may be forgotten between blocks."""
         waiting, size = [], 0
         for number, text in enumerate(texts):
             parts = [(number, part) for part in _parts(text or "")]
-            if len(parts) > 1 and not all(any(True for _ in self._encoded([part])) for part in parts):
+            if len(parts) > 1 and not all(any(True for _ in self._whole([part])) for part in parts):
                 continue
             for part in parts:
                 waiting.append(part)
                 size += len(part[1])
                 if size >= BLOCK_CHARACTERS:
-                    yield from self._encoded(waiting)
+                    yield from self._whole(waiting)
                     waiting, size = [], 0
-        yield from self._encoded(waiting)
+        yield from self._whole(waiting)
 
 
 @functools.cache
@@ -164,22 +230,22 @@ def _summed(pairs: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _counter(byte_path: str, piece_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def linked(known: Aligner, seen: np.ndarray) -> pa.RecordBatch:
+        pairs = _summed(known.pairs, np.repeat(seen, known.sizes[:len(seen), 3]))
+        return pa.RecordBatch.from_arrays([pa.array(c[pairs[1] > 0]) for c in pairs], names=["pair", "links"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = aligner(byte_path, piece_path)
-        found, size = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+        known, seen = aligner(byte_path, piece_path), np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for block in known.links(batch.column(0).to_pylist()):
-                found.append(np.unique(block.a * len(known.second_bytes) + block.b, return_counts=True))
-                size += len(found[-1][0])
-                if size > 2 * TASK_PAIRS:
-                    found = [_summed(*map(np.concatenate, zip(*found)))]
-                    size = len(found[0][0])
-                    if size > TASK_PAIRS:
-                        yield pa.RecordBatch.from_arrays([*map(pa.array, found.pop())], names=["pair", "links"])
-                        size = 0
-        if found:
-            yield pa.RecordBatch.from_arrays([*map(pa.array, _summed(*map(np.concatenate, zip(*found))))],
-                                             names=["pair", "links"])
+            for block in known.blocks(batch.column(0).to_pylist()):
+                more = np.bincount(block.words, minlength=len(known.words))
+                more[:len(seen)] += seen
+                seen = more
+                if known.full():
+                    yield linked(known, seen)
+                    known.forget()
+                    seen = np.zeros(0, dtype=np.int64)
+        yield linked(known, np.append(seen, np.zeros(len(known.words) - len(seen), dtype=np.int64)))
     return count
 
 
@@ -300,28 +366,38 @@ def _counted(partial: DataFrame, table: PairTable) -> np.ndarray:
 def _looker(byte_path: str, piece_path: str, table: PairTable, best: np.ndarray,
             last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Adds this table's counts to each row; the last table's pass replaces the text by what else is known of it."""
+    def values(known: Aligner, start: int) -> np.ndarray:
+        """Leading links and counts of the words from number `start` on."""
+        sizes = known.sizes[start:, 3]
+        pairs = known.pairs[len(known.pairs) - sizes.sum():]
+        counts = table.value.links(pairs)
+        leading = (counts > 0) & (counts == best[pairs % len(best)])
+        upto = np.cumsum(np.stack([leading, counts], axis=1), axis=0)
+        return np.diff(np.concatenate([np.zeros((1, 2), dtype=np.int64), upto])[np.append(0, np.cumsum(sizes))], axis=0)
+
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = aligner(byte_path, piece_path)
+        known, found = aligner(byte_path, piece_path), np.zeros((0, 2), dtype=np.int64)
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            totals, digests = np.zeros((6, len(texts)), dtype=np.int64), [None] * len(texts)
-            for block in known.links(texts):
-                counts = table.value.links(block.a * len(known.second_bytes) + block.b)
-                leading = (counts > 0) & (counts == best[block.b])
-                found = [np.diff(bounds, prepend=0) for bounds in (block.first_bounds, block.second_bounds,
-                                                                   block.group_bounds, block.link_bounds)]
-                found += [_per_part(values, block.link_bounds) for values in (leading, counts)]
-                for total, values in zip(totals, found):
-                    np.add.at(total, block.owners, values)
+            totals, digests = np.zeros((len(texts), 6), dtype=np.int64), [None] * len(texts)
+            for block in known.blocks(texts):
+                found = np.concatenate([found, values(known, len(found))])
+                np.add.at(totals, block.owners, np.concatenate([block.sums(known.sizes), block.sums(found)], axis=1))
                 if last:
-                    for owner, groups in zip(block.owners.tolist(), block.spelled_groups(known.spellings)):
+                    low, groups = 0, list(map(known.groups.__getitem__, block.words.tolist()))
+                    for owner, high in zip(block.owners.tolist(), block.ends.tolist()):
+                        spelled = b"".join(groups[low:high])
                         if digests[owner] is None:
-                            digests[owner], groups = hashlib.sha256(), groups[1:]
-                        digests[owner].update(groups)
-            sums = [pa.array(new + old.to_numpy(zero_copy_only=False)) for new, old in zip(totals[4:], batch.columns[2:])]
+                            digests[owner], spelled = hashlib.sha256(), spelled[1:]
+                        digests[owner].update(spelled)
+                        low = high
+                if known.full():
+                    known.forget()
+                    found = found[:0]
+            sums = [pa.array(new + old.to_numpy(zero_copy_only=False)) for new, old in zip(totals.T[4:], batch.columns[2:])]
             if last:
                 hashes = pa.array([d.hexdigest() if d else "" for d in digests], pa.string())
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, totals[:4]), *sums, hashes],
+                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, totals.T[:4]), *sums, hashes],
                                                  names=[c.split()[0] for c in RESULT_SCHEMA.split(", ")])
             else:
                 yield pa.RecordBatch.from_arrays([*batch.columns[:2], *sums], names=batch.schema.names)
