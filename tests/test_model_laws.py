@@ -47,7 +47,7 @@ def test_save_and_load_predict_the_same(spark, labelled, scratch):
 def test_hashed_features_fit_and_predict(spark, labelled):
     fs = C.FeatureSettings(hashed=True, text_width=1 << 12, category_width=1 << 12)
     model = C.fit(labelled, C.class_labels(labelled), feature_settings=fs)
-    assert model.width == 1 << 13
+    assert C.predict(model, labelled).where("prediction is null").isEmpty()
     assert C.predict(model, labelled).count() == labelled.count()
 
 

@@ -1,46 +1,33 @@
-"""The project classifier: fitted feature space, class names and SVM weights.
+"""The project classifier: document frequencies, class names and SVM weights.
 
-Fitting, scoring, saving and loading. Feature dictionaries stay DataFrames
-(written as Parquet beside the weights); only the class names and the
-weights, which are the model's parameters, live on the driver.
+Fitting, scoring, saving and loading. Frequencies and weights are DataFrames, which a saved model keeps as Parquet; only
+the class names are on the driver.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timecard.learning import features as FS
 from timecard.learning import svm
 from timecard.learning.feature_tables import ROW_KEY
-from timecard.schemas import STRING_FEATURES
+from timecard.learning.vectors import FeatureSettings, document_frequencies, sparse_vectors
 from timecard.session import cut_lineage
 
-# Rows per task for the training matrix, which is re-read every iteration: at
-# most ROWS_PER_TASK, and small inputs are still spread over the cores as long
-# as each task keeps at least MIN_ROWS_PER_TASK rows (every task returns one
-# classes x width gradient array per pass).
-ROWS_PER_TASK = 50_000
-MIN_ROWS_PER_TASK = 2_000
 
-
-@dataclass
-class FeatureSettings:
-    hashed: bool = False
-    text_width: int = 1 << 18
-    category_width: int = 1 << 18
+META_SCHEMA = (
+    "labels array<string>, "
+    "features struct<text: string, numeric: boolean, hashed: boolean, text_width: int, category_width: int>, "
+    "solver struct<reg_param: double, fit_intercept: boolean, tol: double, max_epochs: int>")
 
 
 @dataclass
 class ProjectModel:
     labels: list[str]
-    weights: svm.SvmWeights
-    width: int
-    space: FS.FeatureSpace | None = None
+    weights: DataFrame
+    frequencies: DataFrame | None = None
     feature_settings: FeatureSettings = field(default_factory=FeatureSettings)
     svm_settings: svm.SvmSettings = field(default_factory=svm.SvmSettings)
 
@@ -67,20 +54,17 @@ def decode(labels: list[str], label: str = "predicted_label") -> Column:
     return F.element_at(F.array(*[F.lit(n) for n in labels]), F.col(label) + 1)
 
 
-def vectors_for(model_space: FS.FeatureSpace | None, fs: FeatureSettings, rows: DataFrame, key: list[str],
-             extra: list[str] = ()) -> DataFrame:
-    if fs.hashed:
-        return FS.hashed_vectors(rows, key, fs.text_width, fs.category_width, extra)
-    return FS.vectors(model_space, rows, key, extra)
+def matrix(rows: DataFrame, labels: list[str], settings: FeatureSettings, key: list[str] = ROW_KEY,
+           target: str = "name") -> tuple[DataFrame, DataFrame | None]:
+    """Vectors of `rows` (with problem and fit) as the solver takes them, and the fitted document frequencies.
 
-
-def training_matrix(vec: DataFrame, labels: list[str], key: list[str] = ROW_KEY, target: str = "name") -> DataFrame:
-    """(key, label, idx, val), hash-partitioned to a size fit for repeated passes and materialised."""
-    n_rows = vec.count()
-    cores = vec.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, math.ceil(n_rows / ROWS_PER_TASK), min(cores, n_rows // MIN_ROWS_PER_TASK))
-    matrix = vec.select(*key, encode(labels, target).alias("label"), "idx", "val").repartition(parts, *key)
-    return cut_lineage(matrix)
+    Names that are not among `labels` get label -1.
+    """
+    frequencies = None if settings.hashed else cut_lineage(document_frequencies(rows, settings))
+    found = sparse_vectors(rows, frequencies, key, settings, extra=["fit", target])
+    label = F.coalesce(encode(labels, target), F.lit(-1))
+    return cut_lineage(found.select("problem", *key, target, F.xxhash64(*key).alias("row"), label.alias("label"), "fit",
+                                    "idx", "val")), frequencies
 
 
 def fit(train: DataFrame, labels: list[str] | None = None, settings: svm.SvmSettings = svm.SvmSettings(),
@@ -88,22 +72,30 @@ def fit(train: DataFrame, labels: list[str] | None = None, settings: svm.SvmSett
         target: str = "name") -> ProjectModel:
     """Fit features on `train` only, then the one-vs-rest SVMs."""
     labels = labels or class_labels(train, target)
-    if feature_settings.hashed:
-        space, width = None, feature_settings.text_width + feature_settings.category_width
-    else:
-        space = FS.fit_space(train, key)
-        width = space.width
-    vec = vectors_for(space, feature_settings, train, key, extra=[target])
-    matrix = training_matrix(vec, labels, key, target)
-    weights = svm.fit(matrix, len(labels), width, settings)
-    return ProjectModel(labels, weights, width, space, feature_settings, settings)
+    rows = train.withColumns({"problem": F.lit(0), "fit": F.lit(True)})
+    vectors, frequencies = matrix(rows, labels, feature_settings, key, target)
+    weights = cut_lineage(svm.fit(vectors, len(labels), settings))
+    return ProjectModel(labels, weights, frequencies, feature_settings, settings)
+
+
+def fit_and_predict(rows: DataFrame, labels: list[str], settings: svm.SvmSettings = svm.SvmSettings(),
+                    feature_settings: FeatureSettings = FeatureSettings(), key: list[str] = ROW_KEY,
+                    target: str = "name") -> DataFrame:
+    """Fit each problem on the rows that `fit` marks and predict its others: problem, key, target and prediction.
+
+    One row of a table can take part in several problems, so all folds or time windows are fitted together.
+    """
+    vectors, _ = matrix(rows, labels, feature_settings, key, target)
+    held = vectors.where("not fit")
+    found = svm.predict(held, svm.fit(vectors, len(labels), settings), key)
+    return held.select("problem", *key, target).join(found, ["problem", *key]).select(
+        "problem", *key, target, decode(labels).alias("prediction"))
 
 
 def predict(model: ProjectModel, rows: DataFrame, key: list[str] = ROW_KEY, out: str = "prediction") -> DataFrame:
     """`rows` with the predicted project name in column `out`."""
-    vec = vectors_for(model.space, model.feature_settings, rows, key)
-    pred = svm.predict(vec, model.weights, key)
-    named = pred.select(*key, decode(model.labels).alias(out))
+    vectors = sparse_vectors(rows.withColumn("problem", F.lit(0)), model.frequencies, key, model.feature_settings)
+    named = svm.predict(vectors, model.weights, key).select(*key, decode(model.labels).alias(out))
     return rows.join(named, key, "inner")
 
 
@@ -111,33 +103,16 @@ def predict(model: ProjectModel, rows: DataFrame, key: list[str] = ROW_KEY, out:
 
 def save(model: ProjectModel, path: str, spark: SparkSession) -> None:
     """Write the model under `path` (which must not exist)."""
-    if model.space is not None:
-        FS.save_space(model.space, f"{path}/features")
-    rows = [
-        (i, name, float(model.weights.intercept[i]), model.weights.coef[i].tolist())
-        for i, name in enumerate(model.labels)
-    ]
-    spark.createDataFrame(rows, "label int, name string, intercept double, weights array<double>") \
-        .coalesce(1).write.mode("errorifexists").parquet(f"{path}/classes.parquet")
-    fs, ss = model.feature_settings, model.svm_settings
-    meta = [(model.width, fs.hashed, fs.text_width, fs.category_width, ss.reg_param, ss.fit_intercept,
-             ss.max_iter, model.weights.objective, model.weights.iterations,
-             list(model.space.features) if model.space else list(STRING_FEATURES))]
-    spark.createDataFrame(
-        meta,
-        "width long, hashed boolean, text_width int, category_width int, reg_param double, "
-        "fit_intercept boolean, max_iter int, objective double, iterations int, features array<string>",
-    ).coalesce(1).write.mode("errorifexists").parquet(f"{path}/meta.parquet")
+    model.weights.write.mode("errorifexists").parquet(f"{path}/weights.parquet")
+    if model.frequencies is not None:
+        model.frequencies.write.mode("errorifexists").parquet(f"{path}/frequencies.parquet")
+    parts = [model.labels, asdict(model.feature_settings), asdict(model.svm_settings)]
+    spark.createDataFrame([tuple(parts)], META_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(f"{path}/meta.parquet")
 
 
 def load(spark: SparkSession, path: str) -> ProjectModel:
     meta = spark.read.parquet(f"{path}/meta.parquet").first()
-    classes = sorted(spark.read.parquet(f"{path}/classes.parquet").collect(), key=lambda r: r["label"])
-    labels = [r["name"] for r in classes]
-    coef = np.array([r["weights"] for r in classes], dtype=np.float64)
-    intercept = np.array([r["intercept"] for r in classes], dtype=np.float64)
-    fs = FeatureSettings(meta["hashed"], meta["text_width"], meta["category_width"])
-    ss = svm.SvmSettings(reg_param=meta["reg_param"], fit_intercept=meta["fit_intercept"], max_iter=meta["max_iter"])
-    space = None if fs.hashed else FS.load_space(spark, f"{path}/features", int(meta["width"]), list(meta["features"]))
-    weights = svm.SvmWeights(coef, intercept, meta["objective"], meta["iterations"])
-    return ProjectModel(labels, weights, int(meta["width"]), space, fs, ss)
+    settings = FeatureSettings(**meta["features"].asDict())
+    frequencies = None if settings.hashed else spark.read.parquet(f"{path}/frequencies.parquet")
+    return ProjectModel(list(meta["labels"]), spark.read.parquet(f"{path}/weights.parquet"), frequencies, settings,
+                        svm.SvmSettings(**meta["solver"].asDict()))

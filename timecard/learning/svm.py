@@ -1,213 +1,371 @@
-"""One-vs-rest linear SVMs (hinge loss, L2 penalty) fitted jointly on Spark.
-
-Every class's binary SVM, and optionally several hyper-parameter settings,
-are fitted at once: each iteration is one pass over the cached training
-vectors in which every task computes, with numpy, the hinge loss and
-subgradients of all classes and settings for its rows; the driver sums the
-per-task results (one settings x classes x width array per task) and takes
-a step. One-vs-rest with a separate optimiser per class would read the data
-once per class per iteration instead of once.
-
-Objective per setting and class k, labels y in {+1, -1}:
-    (1/n) sum_i max(0, 1 - y_ik (w_k . x_i + b_k)) + (reg / 2) ||w_k||^2
-minimised with Nesterov-accelerated (sub)gradient steps; the evaluated
-iterate with the lowest objective is kept. Sums run in a fixed order, so a
-refit on the same data gives the same weights.
+"""One-vs-rest linear SVMs (hinge loss, L2 penalty) fitted by dual coordinate ascent inside tasks.
+
+Objective for class k with labels y in {+1, -1}, over the n rows of a problem:
+    (1/n) sum_i max(0, 1 - y_ik w_k . x_i) + (reg / 2) ||w_k||^2
+An intercept is the weight of a feature that every row has. Each row has a dual variable for each model, from 0 to 1, and
+w = sum_i alpha_i y_i x_i / (reg n). Ascent changes one row's variables at a time. The gap between the objective and its
+dual bounds how far the weights are from the best ones; fitting stops when it is small.
+
+Rows are dealt into parts. A small problem is one part and is fitted by one task for each few classes. With more parts,
+each task improves its own rows' variables against the common weights, and the changes are added up by feature before the
+next round. Weights are rows of a DataFrame, spread by feature: neither the driver nor a broadcast ever holds them.
 """
 
 from __future__ import annotations
 
+import math
 import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
+
+from timecard.session import cut_lineage
 
 # Tasks run the numpy code below; ship it with each task so executors need
 # no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ROWS_PER_PART = 1 << 15
+BLOCK_ROWS = 128
+# Models that one task fits together: few classes of one setting, or all classes of few settings.
+CLASSES_PER_TASK, MODELS_PER_TASK = 4, 800
+EPOCHS_PER_ROUND = 5
+INTERCEPT = -1  # index of the feature that every row has
+
+WEIGHT, DUALS, REPORT, SCORES = range(4)
+UNIT = ["problem", "models", "part"]
+UNIT_SCHEMA = "problem int, models int, part int"
+STEP_SCHEMA = f"{UNIT_SCHEMA}, kind int, index long, before binary, change binary, figures array<double>"
+
 
 @dataclass(frozen=True)
 class SvmSettings:
+    """`tol` is the largest duality gap, as a share of what always guessing the more frequent side would lose."""
+
     reg_param: float = 1e-4
     fit_intercept: bool = True
-    max_iter: int = 100
-    step: float = 1.0
-    tol: float = 1e-6
-
-
-@dataclass
-class SvmWeights:
-    """Weights (K x width) and intercepts (K) of the K binary SVMs."""
-
-    coef: np.ndarray
-    intercept: np.ndarray
-    objective: float
-    iterations: int
-
-
-_GRAD_SCHEMA = T.StructType([
-    T.StructField("part", T.IntegerType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("loss", T.BinaryType()),
-    T.StructField("cols", T.BinaryType()),
-    T.StructField("g", T.BinaryType()),
-    T.StructField("gb", T.BinaryType()),
-])
-
-
-def _flatten(pdf: pd.DataFrame):
-    lens = pdf["idx"].map(len).to_numpy()
-    n = len(pdf)
-    if lens.sum() == 0:
-        return n, np.zeros(0, dtype=np.int64), np.zeros(0), np.zeros(0, dtype=np.int64)
-    idx = np.concatenate([np.asarray(a, dtype=np.int64) for a in pdf["idx"].to_numpy()])
-    val = np.concatenate([np.asarray(a, dtype=np.float64) for a in pdf["val"].to_numpy()])
-    rows = np.repeat(np.arange(n), lens)
-    return n, idx, val, rows
-
-
-def margins(coef: np.ndarray, intercept: np.ndarray, n: int, idx, val, rows) -> np.ndarray:
-    """n x K margins w_k . x_i + b_k for one batch of sparse rows."""
-    k = coef.shape[0]
-    out = np.empty((n, k))
-    for c in range(k):
-        out[:, c] = np.bincount(rows, weights=val * coef[c, idx], minlength=n) + intercept[c]
-    return out
+    tol: float = 0.05
+    max_epochs: int = 500
 
 
-def _gradient_task(bc_coef, bc_intercept):
-    """Per task: row count, loss per setting, and the gradient restricted to the columns it touched."""
-    def run(batches):
-        from pyspark import TaskContext
-
-        coef, intercept = bc_coef.value, bc_intercept.value
-        n_set, n_cls, _ = coef.shape
-        parts_idx, parts_g = [], []
-        gb = np.zeros_like(intercept)
-        loss = np.zeros(n_set)
-        total = 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            n, idx, val, rows = _flatten(pdf)
-            cols, local = np.unique(idx, return_inverse=True)
-            g = np.zeros((n_set, n_cls, len(cols)))
-            y = -np.ones((n, n_cls))
-            y[np.arange(n), pdf["label"].to_numpy()] = 1.0
-            for s in range(n_set):
-                m = margins(coef[s], intercept[s], n, idx, val, rows)
-                slack = 1.0 - y * m
-                loss[s] += float(np.maximum(slack, 0.0).sum())
-                dm = np.where(slack > 0, -y, 0.0)
-                for c in range(n_cls):
-                    g[s, c] = np.bincount(local, weights=val * dm[rows, c], minlength=len(cols))
-                gb[s] += dm.sum(axis=0)
-            parts_idx.append(cols)
-            parts_g.append(g)
-            total += n
-        if parts_idx:
-            cols = np.unique(np.concatenate(parts_idx))
-            g = np.zeros((n_set, n_cls, len(cols)))
-            for c_idx, c_g in zip(parts_idx, parts_g):
-                g[:, :, np.searchsorted(cols, c_idx)] += c_g
-        else:
-            cols, g = np.zeros(0, dtype=np.int64), np.zeros((n_set, n_cls, 0))
-        part = TaskContext.get().partitionId()
-        # Per-task sums are float64; they travel as float32 and are added up in float64.
-        yield pd.DataFrame({"part": [part], "n": [total], "loss": [loss.tobytes()], "cols": [cols.tobytes()],
-                            "g": [g.astype(np.float32).tobytes()], "gb": [gb.tobytes()]})
-    return run
-
-
-def _pass(data: DataFrame, coef: np.ndarray, intercept: np.ndarray):
-    """One pass over the data: (n, summed loss per setting, gradient sums)."""
-    sc = data.sparkSession.sparkContext
-    bc, bi = sc.broadcast(coef), sc.broadcast(intercept)
-    try:
-        # One row per task; with Arrow enabled this moves as Arrow batches.
-        parts = data.mapInPandas(_gradient_task(bc, bi), _GRAD_SCHEMA).toPandas()
-    finally:
-        bc.destroy()
-        bi.destroy()
-    parts = [r for _, r in parts.sort_values("part").iterrows()]
-    n = int(sum(r["n"] for r in parts))
-    g = np.zeros_like(coef)
-    gb = np.zeros_like(intercept)
-    loss = np.zeros(coef.shape[0])
-    for r in parts:
-        cols = np.frombuffer(r["cols"], dtype=np.int64)
-        g[:, :, cols] += np.frombuffer(r["g"], dtype=np.float32).reshape(coef.shape[0], coef.shape[1], len(cols))
-        gb += np.frombuffer(r["gb"]).reshape(intercept.shape)
-        loss += np.frombuffer(r["loss"])
-    return n, loss, g, gb
-
-
-def fit_many(matrix: DataFrame, n_classes: int, width: int, settings: list[SvmSettings]) -> list[SvmWeights]:
-    """Fit one set of K one-vs-rest SVMs per entry of `settings`, sharing every data pass.
-
-    `matrix` has label int, idx array<int> and val array<double>; it should
-    be cached or checkpointed, since it is read once per iteration. The
-    settings share max_iter (the largest is used); each keeps its best iterate.
+@dataclass(frozen=True)
+class ModelGroup:
+    """Models that tasks fit together: some classes, under settings that agree on the intercept."""
+
+    first_class: int
+    last_class: int
+    settings: tuple[int, ...]
+    reg: tuple[float, ...]
+    intercept: bool
+
+    def classes(self) -> np.ndarray:
+        return np.tile(np.arange(self.first_class, self.last_class), len(self.settings))
+
+    def penalties(self) -> np.ndarray:
+        return np.repeat(self.reg, self.last_class - self.first_class)
+
+
+def _model_groups(settings: list[SvmSettings], n_classes: int, classes: int) -> list[ModelGroup]:
+    """Cut settings times classes into groups of at most `classes` classes and about MODELS_PER_TASK models."""
+    size, groups = max(1, MODELS_PER_TASK // classes), []
+    for intercept in (False, True):
+        # like penalties need about as many steps, so they are fitted together
+        own = sorted((s.reg_param, i) for i, s in enumerate(settings) if s.fit_intercept == intercept)
+        for at in range(0, len(own), size):
+            reg, numbers = zip(*own[at:at + size])
+            groups += [ModelGroup(k, min(k + classes, n_classes), numbers, reg, intercept)
+                       for k in range(0, n_classes, classes)]
+    return groups
+
+
+class _Rows:
+    """A part's rows as numpy arrays over the features that occur in it."""
+
+    def __init__(self, table: pa.Table, intercept: bool) -> None:
+        lists = table.column("idx").combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        self.owner = np.repeat(np.arange(len(sizes)), sizes)
+        index, self.value = lists.flatten().to_numpy(), table.column("val").combine_chunks().flatten().to_numpy()
+        if intercept:
+            rows = np.arange(len(sizes))
+            self.owner, index = np.append(self.owner, rows), np.append(index, np.full(len(rows), INTERCEPT))
+            self.value = np.append(self.value, np.ones(len(rows)))
+        order = np.argsort(self.owner, kind="stable")
+        self.owner, self.value = self.owner[order], self.value[order].astype(np.float32)
+        self.features, self.at = np.unique(index[order], return_inverse=True)
+        self.starts = np.searchsorted(self.owner, np.arange(len(sizes) + 1))
+
+    def dense(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the features that these rows have, and their values as a matrix."""
+        places = np.concatenate([np.arange(self.starts[r], self.starts[r + 1]) for r in rows])
+        features, at = np.unique(self.at[places], return_inverse=True)
+        found = np.zeros((len(rows), len(features)), dtype=np.float32)
+        np.add.at(found, (np.repeat(np.arange(len(rows)), np.diff(self.starts)[rows]), at), self.value[places])
+        return features, found
+
+
+class _Fit:
+    """Weights and dual variables of a group's models over one part's fitted rows."""
+
+    def __init__(self, rows: _Rows, fitted: np.ndarray, labels: np.ndarray, classes: np.ndarray, scale: np.ndarray,
+                 weights: np.ndarray, duals: np.ndarray) -> None:
+        self.rng, self.scale, self.weights, self.duals = np.random.default_rng(7), scale, weights, duals
+        self.signs = np.where(labels[:, None] == classes, np.float32(1), np.float32(-1))
+        order, self.blocks = self.rng.permutation(len(fitted)), []
+        for at in range(0, len(order), BLOCK_ROWS):
+            own = order[at:at + BLOCK_ROWS]
+            features, values = rows.dense(fitted[own])
+            self.blocks.append((own, features, values, values @ values.T))
+
+    def gaps(self) -> np.ndarray:
+        """Each model's duality gap, summed over the rows."""
+        total = np.zeros(len(self.scale))
+        for own, features, values, _ in self.blocks:
+            reached = self.signs[own] * (values @ self.weights[features])
+            total += (np.maximum(0, 1 - reached) + self.duals[own] * (reached - 1)).sum(axis=0)
+        return total
+
+    def epoch(self) -> None:
+        """Improve every row's dual variables once, in random order."""
+        for number in self.rng.permutation(len(self.blocks)):
+            own, features, values, products = self.blocks[number]
+            margins, duals, signs = values @ self.weights[features], self.duals[own], self.signs[own]
+            step = 1 / (np.maximum(np.diag(products), 1e-12)[:, None] * self.scale)
+            settled = np.clip(duals + (1 - signs * margins) * step, 0, 1) == duals
+            changes = np.zeros_like(duals)
+            for row in self.rng.permutation(np.flatnonzero(~settled.all(axis=1))):
+                new = np.clip(duals[row] + (1 - signs[row] * margins[row]) * step[row], 0, 1)
+                change = (new - duals[row]) * signs[row] * self.scale
+                duals[row], changes[row] = new, change
+                margins += products[row][:, None] * change
+            self.duals[own] = duals
+            self.weights[features] += values.T @ changes
+
+    def keep(self, models: np.ndarray) -> None:
+        """Go on with these models only."""
+        self.scale, self.signs = self.scale[models], self.signs[:, models]
+        self.weights, self.duals = (np.ascontiguousarray(a[:, models]) for a in (self.weights, self.duals))
+
+
+@dataclass(frozen=True)
+class _Problem:
+    """What all tasks of a problem know: its fitted rows by class, and its parts."""
+
+    counts: tuple[int, ...]
+    parts: int
+
+    def limits(self, classes: np.ndarray, tol: float) -> np.ndarray:
+        """The largest gap sum at which each class's model is done."""
+        own = np.array(self.counts)[classes]
+        return tol * 2 * np.maximum(np.minimum(own, sum(self.counts) - own), 1)
+
+
+def _rows_of(unit: tuple, kinds: list[int], index: list[int], before: list, change: list, figures: list) -> pa.Table:
+    n = len(kinds)
+    columns = [*([value] * n for value in unit), kinds, index, before, change, figures]
+    types = [pa.int32()] * 4 + [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.float64())]
+    names = [*UNIT, "kind", "index", "before", "change", "figures"]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+
+def _stepper(groups: list[ModelGroup], problems: list[_Problem], tol: float, epochs: int,
+             score: bool) -> Callable[[pa.Table, pa.Table | None], pa.Table]:
+    """One task's share of a round; a problem of one part is fitted until it is done, or for `epochs` epochs at most.
+
+    With `score`, the held-out rows are predicted, and only how many of them are right comes back.
     """
-    n_set = len(settings)
-    reg = np.array([s.reg_param for s in settings])[:, None, None]
-    use_b = np.array([1.0 if s.fit_intercept else 0.0 for s in settings])[:, None]
-    step = np.array([s.step for s in settings])
-    max_iter = max(s.max_iter for s in settings)
-    tol = min(s.tol for s in settings)
-    data = matrix.select("label", "idx", "val")
-
-    coef = np.zeros((n_set, n_classes, width))
-    intercept = np.zeros((n_set, n_classes))
-    prev_c, prev_b = coef.copy(), intercept.copy()
-    best_f = np.full(n_set, np.inf)
-    best_c, best_b = coef.copy(), intercept.copy()
-    best_t = np.zeros(n_set, dtype=int)
-    last_f = np.full(n_set, np.inf)
-    for t in range(1, max_iter + 1):
-        mom = (t - 1) / (t + 2)
-        look_c = coef + mom * (coef - prev_c)
-        look_b = (intercept + mom * (intercept - prev_b)) * use_b
-        n, loss, g, gb = _pass(data, look_c, look_b)
-        if n == 0:
-            raise ValueError("no training rows")
-        f = loss / n + 0.5 * reg[:, 0, 0] * (look_c * look_c).sum(axis=(1, 2))
-        better = f < best_f
-        best_f = np.where(better, f, best_f)
-        best_c[better], best_b[better], best_t[better] = look_c[better], look_b[better], t
-        if np.all(np.abs(last_f - f) <= tol * np.maximum(1.0, np.abs(f))):
+    def step(rows: pa.Table, state: pa.Table | None = None) -> pa.Table:
+        unit = tuple(rows.column(name)[0].as_py() for name in UNIT)
+        problem, group = problems[unit[0]], groups[unit[1]]
+        data, labels, fit = _Rows(rows, group.intercept), rows.column("label").to_numpy(), rows.column("fit").to_numpy()
+        order = np.argsort(rows.column("row").to_numpy(), kind="stable")  # the same in every round
+        fitted, classes = order[fit[order]], group.classes()
+        scale = (problem.parts / (group.penalties() * sum(problem.counts))).astype(np.float32)
+        weights = np.zeros((len(data.features), len(classes)), dtype=np.float32)
+        duals = np.zeros((len(fitted), len(classes)), dtype=np.float32)
+        if state is not None and state.num_rows:
+            known = np.array(state.column("kind").to_pylist()) == WEIGHT
+            vectors = state.column("before").to_pylist()
+            index = state.column("index").to_numpy()[known]
+            weights[np.searchsorted(data.features, index)] = np.frombuffer(
+                b"".join([v for v, k in zip(vectors, known) if k]), dtype=np.float32).reshape(len(index), -1)
+            duals[:] = np.frombuffer(next(v for v, k in zip(vectors, known) if not k), np.float32).reshape(duals.shape)
+        now = _Fit(data, fitted, labels[fitted], classes, scale, weights.copy(), duals)
+        if problem.parts == 1:
+            gaps, done = _fit_alone(now, problem.limits(classes, tol), epochs)
+        else:
+            gaps = now.gaps()
+            for _ in range(epochs):
+                now.epoch()
+            done = now.weights
+        if score:
+            return _scored(unit, group, data, labels, np.flatnonzero(~fit), done)
+        n, change = len(done), (done - weights) / np.float32(problem.parts)
+        return pa.concat_tables([
+            _rows_of(unit, [WEIGHT] * n, data.features.tolist(), [v.tobytes() for v in weights],
+                     [v.tobytes() for v in change], [None] * n),
+            _rows_of(unit, [DUALS, REPORT], [0, 0], [now.duals.tobytes() if problem.parts > 1 else None, None],
+                     [None, None], [None, gaps.tolist()])])
+    return step
+
+
+def _fit_alone(now: _Fit, limits: np.ndarray, epochs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fit each model until its gap is within its limit, for `epochs` epochs at most; gaps and weights."""
+    gaps, done, left = np.zeros(len(limits)), now.weights.copy(), np.arange(len(limits))
+    for run in range(EPOCHS_PER_ROUND, epochs + EPOCHS_PER_ROUND, EPOCHS_PER_ROUND):
+        for _ in range(EPOCHS_PER_ROUND):
+            now.epoch()
+        gaps[left] = now.gaps()
+        open_ = gaps[left] > limits[left]
+        if not open_.all() or run >= epochs:
+            done[:, left] = now.weights
+            now.keep(open_)
+            left = left[open_]
+        if not len(left):
+            break
+    return gaps, done
+
+
+def _scored(unit: tuple, group: ModelGroup, data: _Rows, labels: np.ndarray, held: np.ndarray, weights: np.ndarray) -> pa.Table:
+    """How many held-out rows there are, and how many of them each setting's models get right."""
+    right = np.zeros(len(group.settings))
+    for at in range(0, len(held), BLOCK_ROWS):
+        own = held[at:at + BLOCK_ROWS]
+        features, values = data.dense(own)
+        margins = (values @ weights[features]).reshape(len(own), len(group.settings), -1)
+        right += (margins.argmax(axis=2) == labels[own, None]).sum(axis=0)
+    return _rows_of(unit, [SCORES], [len(held)], [None], [None], [right.tolist()])
+
+
+def _add_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each part the common weights plus all parts' changes, for the features it has."""
+    given = list(batches)
+    if not given:
+        return
+    table = pa.Table.from_batches(given)
+    models = np.stack([table.column(name).to_numpy() for name in UNIT[:2]], axis=1)
+    for own in np.unique(models, axis=0):
+        part = table.filter(pa.array((models == own).all(axis=1)))
+        features, at = np.unique(part.column("index").to_numpy(), return_inverse=True)
+        before, change = (np.frombuffer(b"".join(part.column(name).to_pylist()), np.float32).reshape(len(at), -1)
+                          for name in ("before", "change"))
+        total = np.zeros((len(features), change.shape[1]), dtype=np.float32)
+        np.add.at(total, at, change)
+        new = pa.array([v.tobytes() for v in before + total[at]], pa.binary())
+        yield from part.set_column(part.schema.get_field_index("before"), "before", new).to_batches()
+
+
+def _exchanged(out: DataFrame) -> DataFrame:
+    """What each part starts the next round with."""
+    weights = out.where(F.col("kind") == WEIGHT).repartition("problem", "models", "index").mapInArrow(_add_changes, STEP_SCHEMA)
+    return weights.unionByName(out.where(F.col("kind") == DUALS))
+
+
+def _run(matrix: DataFrame, groups: list[ModelGroup], problems: list[_Problem], tol: float, epochs: int,
+         score: bool) -> DataFrame:
+    """Fit all groups on all problems; the rows of the last step."""
+    parts = problems[0].parts
+    units = len(groups) * len(problems) * parts
+    dealt = matrix.select("problem", F.explode(F.sequence(F.lit(0), F.lit(len(groups) - 1))).alias("models"),
+                          F.pmod("row", F.lit(parts)).cast("int").alias("part"), "row", "label", "fit", "idx", "val")
+    if parts == 1:
+        alone = _stepper(groups, problems, tol, epochs, score)
+        return dealt.repartitionByRange(units, *UNIT).groupBy(*UNIT).applyInArrow(lambda rows: alone(rows, None), STEP_SCHEMA)
+
+    dealt = dealt.repartition(units, *UNIT).persist()
+    limits = {(p, m): problem.limits(group.classes(), tol) for p, problem in enumerate(problems) for m, group in enumerate(groups)}
+
+    def step(state: DataFrame, run: int, scoring: bool) -> DataFrame:
+        own = _stepper(groups, problems, tol, run, scoring)
+        return cut_lineage(dealt.groupBy(*UNIT).cogroup(state.groupBy(*UNIT)).applyInArrow(
+            lambda rows, known: own(rows, known), STEP_SCHEMA))
+
+    state = matrix.sparkSession.createDataFrame([], STEP_SCHEMA)
+    for _ in range(0, epochs, EPOCHS_PER_ROUND):
+        out = step(state, EPOCHS_PER_ROUND, False)
+        state = _exchanged(out)
+        gaps = (out.where(F.col("kind") == REPORT).select("problem", "models", F.posexplode("figures"))
+                .groupBy("problem", "models", "pos").agg(F.sum("col").alias("gap")).collect())
+        if all(row.gap <= limits[row.problem, row.models][row.pos] for row in gaps):
             break
-        last_f = f
-        prev_c, prev_b = coef, intercept
-        coef = look_c - step[:, None, None] * (g / n + reg * look_c)
-        intercept = (look_b - step[:, None] * (gb / n)) * use_b
-    return [SvmWeights(best_c[s], best_b[s], float(best_f[s]), int(best_t[s])) for s in range(n_set)]
-
-
-def fit(matrix: DataFrame, n_classes: int, width: int, settings: SvmSettings = SvmSettings()) -> SvmWeights:
-    return fit_many(matrix, n_classes, width, [settings])[0]
-
-
-def predict(vectors: DataFrame, weights: SvmWeights, key: list[str]) -> DataFrame:
-    """(key, predicted_label): the class with the largest margin (lowest index on ties)."""
-    sc = vectors.sparkSession.sparkContext
-    bc, bi = sc.broadcast(weights.coef), sc.broadcast(weights.intercept)
-    schema = T.StructType([vectors.schema[k] for k in key] + [T.StructField("predicted_label", T.IntegerType())])
-
-    def run(batches):
-        coef, intercept = bc.value, bi.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            n, idx, val, rows = _flatten(pdf)
-            m = margins(coef, intercept, n, idx, val, rows)
-            out = pdf[key].copy()
-            out["predicted_label"] = np.argmax(m, axis=1).astype("int32")
-            yield out
-
-    return vectors.select(*key, "idx", "val").mapInPandas(run, schema)
+    out = step(state, 0, True) if score else cut_lineage(state)
+    dealt.unpersist()
+    return out
+
+
+def _problems(matrix: DataFrame, n_classes: int) -> list[_Problem]:
+    """Fitted rows of each problem by class."""
+    found = matrix.where("fit").groupBy("problem", "label").count().collect()
+    counts = np.zeros((max((row.problem for row in found), default=-1) + 1, n_classes), dtype=int)
+    for row in found:
+        counts[row.problem, row.label] = row["count"]
+    if not len(counts) or not counts.sum(axis=1).all():
+        raise ValueError("no training rows")
+    parts = math.ceil(counts.sum(axis=1).max() / ROWS_PER_PART)
+    return [_Problem(tuple(own), parts) for own in counts.tolist()]
+
+
+def fit(matrix: DataFrame, n_classes: int, settings: SvmSettings = SvmSettings()) -> DataFrame:
+    """Weights of one model for each problem of `matrix`: problem, first_class, index, weights (32-bit floats).
+
+    `matrix` has problem (from 0), row (a number that tells rows apart), label, fit (whether the row is learned from), idx
+    and val. It is read several times. A row of the result holds the weights of CLASSES_PER_TASK classes or fewer.
+    """
+    groups = _model_groups([settings], n_classes, CLASSES_PER_TASK)
+    problems = _problems(matrix, n_classes)
+    out = _run(matrix.where("fit"), groups, problems, settings.tol, settings.max_epochs, False)
+    weights = F.col("change" if problems[0].parts == 1 else "before")
+    first = F.element_at(F.array(*(F.lit(group.first_class) for group in groups)), F.col("models") + 1)
+    return out.where(F.col("kind") == WEIGHT).select("problem", first.alias("first_class"), "index", weights.alias("weights")) \
+        .dropDuplicates(["problem", "first_class", "index"])
+
+
+def held_out_accuracy(matrix: DataFrame, n_classes: int, settings: list[SvmSettings]) -> list[float]:
+    """Mean over the problems of each setting's accuracy on the rows that are not fitted.
+
+    All settings and problems are fitted in one pass over `matrix` (see `fit`); only counts come back.
+    """
+    groups = _model_groups(settings, n_classes, n_classes)
+    out = _run(matrix, groups, _problems(matrix, n_classes), settings[0].tol, settings[0].max_epochs, True)
+    shares = (out.where(F.col("kind") == SCORES).select("problem", "models", "index", F.posexplode("figures"))
+              .groupBy("problem", "models", "pos").agg((F.sum("col") / F.sum("index")).alias("share"))
+              .groupBy("models", "pos").agg(F.avg("share").alias("share")).collect())
+    found = {groups[row.models].settings[row.pos]: row.share for row in shares}
+    return [found[number] for number in range(len(settings))]
+
+
+def predict(vectors: DataFrame, weights: DataFrame, key: list[str]) -> DataFrame:
+    """(problem, key, predicted_label): the class with the largest margin, the lowest one among equals.
+
+    `vectors` has problem, key, idx and val. Rows are dealt into parts, and each part gets the weights it needs.
+    """
+    vectors = cut_lineage(vectors.select("problem", *key, "idx", "val"))
+    parts = vectors.count() // ROWS_PER_PART + 1
+    dealt = vectors.withColumn("part", F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int"))
+    needed = dealt.select("problem", "part", F.explode(F.array_append("idx", F.lit(INTERCEPT).cast("long"))).alias("index")).distinct()
+    needed = needed.join(weights, ["problem", "index"]).select(
+        F.col("problem").alias("for_problem"), F.col("part").alias("for_part"), "first_class", "index", "weights")
+    names = ["problem", *key, "predicted_label"]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in vectors.select("problem", *key).schema)
+
+    def choose(rows: pa.Table, known: pa.Table) -> pa.Table:
+        data, best = _Rows(rows, True), None
+        classes = known.column("first_class").to_numpy()
+        for first in np.unique(classes):
+            own = known.filter(pa.array(classes == first))
+            stored = np.frombuffer(b"".join(own.column("weights").to_pylist()), np.float32).reshape(own.num_rows, -1)
+            matrix = np.zeros((len(data.features), stored.shape[1]), dtype=np.float32)
+            matrix[np.searchsorted(data.features, own.column("index").to_numpy())] = stored
+            margins = np.add.reduceat(data.value[:, None] * matrix[data.at], data.starts[:-1])
+            labels, top = first + margins.argmax(axis=1), margins.max(axis=1)
+            best = (top, labels) if best is None else (np.maximum(best[0], top), np.where(top > best[0], labels, best[1]))
+        found = np.zeros(rows.num_rows, dtype=np.int32) if best is None else best[1].astype(np.int32)
+        return pa.table([*(rows.column(name) for name in names[:-1]), pa.array(found)], names=names)
+
+    return dealt.groupBy("problem", "part").cogroup(needed.groupBy("for_problem", "for_part")).applyInArrow(
+        choose, f"{schema}, predicted_label int")
