@@ -238,3 +238,18 @@ def test_near_vectors_equal_brute_force(spark):
     # the last vector is the middle of the dense group
     assert {i for i, r in found.items() if r.component_id == 0} == {*range(1500), 3999}
     assert sum(r.kept for r in found.values()) == 2500
+
+
+def test_near_vectors_of_every_length_meet(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    # made-up vectors: most are short, and two lengths have a dense group each
+    for start, count, width in ((0, 1500, 8), (1500, 600, 24), (2100, 3, 5), (2103, 1, 40)):
+        middle, own = rng.standard_normal(width), rng.standard_normal((count, width))
+        own[: count // 2] = middle + 0.12 * own[: count // 2]
+        rows += [(start + n, row.tolist()) for n, row in enumerate(own)]
+    found = {r.vec_id: r.n_links for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    for width in (8, 24, 5, 40):
+        own = [(i, np.array(v) / np.linalg.norm(v)) for i, v in rows if len(v) == width]
+        matrix = np.stack([v for _, v in own])
+        assert [found[i] for i, _ in own] == ((matrix @ matrix.T >= MIN_COSINE).sum(axis=1) - 1).tolist()

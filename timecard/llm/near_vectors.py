@@ -5,8 +5,9 @@ to both sides (spill), so near pairs seldom part, and several independent trees
 that every split would send most of it to both sides stays whole. All vectors that share a leaf are compared exactly, in
 double precision; links are those at or above the threshold.
 
-The trees are fitted on the driver from a sample of at most `SAMPLE_ROWS` vectors, taken by the hash of their ids.
-Every vector is then sent down every tree by Spark.
+Vectors of different lengths never link, so each length has trees of its own, or a single leaf if it is rare. The trees
+are fitted on the driver from a sample of about `SAMPLE_ROWS` vectors, taken by the hash of their ids. Every vector is then
+sent down every tree by Spark.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timecard.llm.components import connected_components
@@ -110,28 +111,29 @@ def _as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["vec_id", "vector"])
 
 
-def _fitted(vectors: pa.Array | list, width: int) -> np.ndarray:
-    """Vectors as a matrix of `width` columns, cut or filled with zeros; only for choosing leaves."""
-    out = np.zeros((len(vectors), width))
-    for i, value in enumerate(vectors):
-        row = np.frombuffer(value, dtype=np.float64)[:width]
-        out[i, :len(row)] = row
-    out[~out.any(axis=1), 0] = 1
-    return _unit_rows(out)
+def _matrix(vectors: list[bytes]) -> np.ndarray:
+    """Unit vectors of one length as a matrix."""
+    return _unit_rows(np.stack([np.frombuffer(value, dtype=np.float64) for value in vectors]))
 
 
-def _router(trees: list[Tree], width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _router(forests: dict[int, tuple[int, list[Tree]]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Deals vectors to the leaves of the trees for their length; `forests` has a number and trees by length in bytes."""
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
+            given = batch.column("vector").to_pylist()
+            size, found = np.array(list(map(len, given)), dtype=np.int64), []
+            for length in np.unique(size).tolist():
+                own, (number, trees) = np.flatnonzero(size == length), forests[length]
+                vectors = _matrix([given[n] for n in own])
+                for tree_number, tree in enumerate(trees, number * TREES):
+                    rows, leaves = leaves_of(tree, vectors)
+                    found.append((own[rows], leaves + tree_number * TREE_RANGE))
+            if not found:
                 continue
-            vectors = _fitted(batch.column("vector").to_pylist(), width)
-            rows, leaves = zip(*(leaves_of(tree, vectors) for tree in trees))
-            leaves = np.concatenate([n + t * TREE_RANGE for t, n in enumerate(leaves)])
-            rows = np.concatenate(rows)
+            rows, leaves = map(np.concatenate, zip(*found))
             order = np.lexsort([leaves, rows])
             rows, leaves = rows[order], leaves[order]
-            starts = np.searchsorted(rows, np.arange(len(vectors) + 1))
+            starts = np.searchsorted(rows, np.arange(len(given) + 1))
             lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(leaves))
             part = batch.take(pa.array(rows))
             yield pa.RecordBatch.from_arrays(
@@ -140,6 +142,23 @@ def _router(trees: list[Tree], width: int) -> Callable[[Iterator[pa.RecordBatch]
     return route
 
 
+def _forests(classes: DataFrame) -> dict[int, tuple[int, list[Tree]]]:
+    """Trees for each length that vectors have; a length that one leaf can hold has a single leaf."""
+    counts = dict(classes.groupBy(F.octet_length("vector")).count().collect())
+    order = Window.partitionBy("size").orderBy(F.xxhash64("rep"), "rep")
+    sample = classes.select("rep", "vector", F.octet_length("vector").alias("size")).withColumn(
+        "place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_ROWS)
+    # longer lists of lengths share the sample, so that its size stays bounded
+    share = F.lit(SAMPLE_ROWS / max(1, sum(counts.values())))
+    large = [size for size, count in counts.items() if count > LEAF_ROWS]
+    totals = F.create_map(*(F.lit(x) for size in large for x in (size, counts[size]))) if large else None
+    points = {} if totals is None else sample.where(F.col("size").isin(large)).where(
+        F.col("place") <= F.greatest(share * totals[F.col("size")], F.lit(LEAF_ROWS))).select("size", "vector").toPandas()
+    grown = {size: grow_trees(_matrix(own.tolist()), counts[size]) for size, own in
+             (points.groupby("size")["vector"] if large else [])}
+    return {size: (number, grown.get(size, [1])) for number, size in enumerate(sorted(counts))}
+
+
 def _compare_block(group: pd.DataFrame) -> pd.DataFrame:
     """Links within one leaf (or between two blocks of a large one): counts for each vector, and a spanning forest.
 
@@ -182,12 +201,7 @@ def _compare_block(group: pd.DataFrame) -> pd.DataFrame:
 
 def _links(classes: DataFrame) -> DataFrame:
     """Partial link counts (dst null) and spanning links between distinct vectors (rep, weight, vector)."""
-    total = classes.count()
-    sample = classes.orderBy(F.xxhash64("rep"), "rep").limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
-    width = int(sample.str.len().mode().max()) // 8 if len(sample) else 1
-    points = _fitted(sample[sample.str.len() == 8 * width].tolist(), width)
-    dealt = (classes.select("rep", "weight", "vector")
-             .mapInArrow(_router(grow_trees(points, total), width), LEAF_SCHEMA))
+    dealt = classes.select("rep", "weight", "vector").mapInArrow(_router(_forests(classes)), LEAF_SCHEMA)
     # as many rows as the trees have leaves, which the sample bounds
     blocks = (dealt.groupBy("leaf").count().where("count > 1")
               .select("leaf", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
