@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from timecard.learning import svm
 from timecard.learning.feature_tables import ROW_KEY
-from timecard.learning.vectors import FeatureSettings, document_frequencies, sparse_vectors
+from timecard.learning.vectors import NUMERIC_FEATURES, FeatureSettings, document_frequencies, sparse_vectors
+from timecard.schemas import STRING_FEATURES
 from timecard.session import cut_lineage
 
 
+# All columns that features can be made of.
+FEATURE_COLUMNS = [*STRING_FEATURES, *NUMERIC_FEATURES]
 META_SCHEMA = (
     "labels array<string>, "
     "features struct<text: string, numeric: boolean, hashed: boolean, text_width: int, category_width: int>, "

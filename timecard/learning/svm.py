@@ -204,6 +204,7 @@ def _stepper(groups: list[ModelGroup], problems: list[_Problem], tol: float, epo
                 now.epoch()
             done = now.weights
         if score:
+            done = np.where(np.array(problem.counts)[classes] > 0, done, np.nan)
             return _scored(unit, group, data, labels, np.flatnonzero(~fit), done)
         n, change = len(done), (done - weights) / np.float32(problem.parts)
         return pa.concat_tables([
@@ -238,6 +239,7 @@ def _scored(unit: tuple, group: ModelGroup, data: _Rows, labels: np.ndarray, hel
         own = held[at:at + BLOCK_ROWS]
         features, values = data.dense(own)
         margins = (values @ weights[features]).reshape(len(own), len(group.settings), -1)
+        margins[np.isnan(margins)] = -np.inf  # classes without fitted rows
         right += (margins.argmax(axis=2) == labels[own, None]).sum(axis=0)
     return _rows_of(unit, [SCORES], [len(held)], [None], [None], [right.tolist()])
 
@@ -314,15 +316,19 @@ def fit(matrix: DataFrame, n_classes: int, settings: SvmSettings = SvmSettings()
     """Weights of one model for each problem of `matrix`: problem, first_class, index, weights (32-bit floats).
 
     `matrix` has problem (from 0), row (a number that tells rows apart), label, fit (whether the row is learned from), idx
-    and val. It is read several times. A row of the result holds the weights of CLASSES_PER_TASK classes or fewer.
+    and val. It is read several times. A row of the result holds the weights of CLASSES_PER_TASK classes or fewer. A class that
+    a problem has no rows of is never predicted there; a row with first_class -1 - label says so.
     """
     groups = _model_groups([settings], n_classes, CLASSES_PER_TASK)
     problems = _problems(matrix, n_classes)
     out = _run(matrix.where("fit"), groups, problems, settings.tol, settings.max_epochs, False)
     weights = F.col("change" if problems[0].parts == 1 else "before")
     first = F.element_at(F.array(*(F.lit(group.first_class) for group in groups)), F.col("models") + 1)
-    return out.where(F.col("kind") == WEIGHT).select("problem", first.alias("first_class"), "index", weights.alias("weights")) \
-        .dropDuplicates(["problem", "first_class", "index"])
+    absent = [(p, -1 - label, INTERCEPT, b"") for p, problem in enumerate(problems)
+              for label, n in enumerate(problem.counts) if n == 0]
+    found = out.where(F.col("kind") == WEIGHT).select("problem", first.alias("first_class"), "index", weights.alias("weights"))
+    return found.dropDuplicates(["problem", "first_class", "index"]).union(
+        matrix.sparkSession.createDataFrame(absent, "problem int, first_class int, index long, weights binary"))
 
 
 def held_out_accuracy(matrix: DataFrame, n_classes: int, settings: list[SvmSettings]) -> list[float]:
@@ -356,12 +362,14 @@ def predict(vectors: DataFrame, weights: DataFrame, key: list[str]) -> DataFrame
     def choose(rows: pa.Table, known: pa.Table) -> pa.Table:
         data, best = _Rows(rows, True), None
         classes = known.column("first_class").to_numpy()
-        for first in np.unique(classes):
+        absent = -1 - classes[classes < 0]
+        for first in np.unique(classes[classes >= 0]):
             own = known.filter(pa.array(classes == first))
             stored = np.frombuffer(b"".join(own.column("weights").to_pylist()), np.float32).reshape(own.num_rows, -1)
             matrix = np.zeros((len(data.features), stored.shape[1]), dtype=np.float32)
             matrix[np.searchsorted(data.features, own.column("index").to_numpy())] = stored
             margins = np.add.reduceat(data.value[:, None] * matrix[data.at], data.starts[:-1])
+            margins[:, np.isin(first + np.arange(margins.shape[1]), absent)] = -np.inf
             labels, top = first + margins.argmax(axis=1), margins.max(axis=1)
             best = (top, labels) if best is None else (np.maximum(best[0], top), np.where(top > best[0], labels, best[1]))
         found = np.zeros(rows.num_rows, dtype=np.int32) if best is None else best[1].astype(np.int32)

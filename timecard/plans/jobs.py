@@ -71,8 +71,8 @@ def latest_model(spark: SparkSession, base: str) -> DataFrame:
     return REG.latest_model(Tables(spark, base).model_registry)
 
 
-def model_fingerprint(rows: DataFrame, settings: svm.SvmSettings) -> str:
-    """A hash of all columns of the training rows, in any order, and of the classifier's settings."""
+def model_fingerprint(rows: DataFrame, settings: object) -> str:
+    """A hash of all columns of the training rows, in any order, and of the settings that the model is made with."""
     value = rows.agg(F.sum(F.xxhash64(*sorted(rows.columns), F.lit(str(settings))).cast("decimal(38,0)"))).first()[0]
     return f"{int(value or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
@@ -142,6 +142,7 @@ def retrain_frame(spark: SparkSession, events: DataFrame, entries: DataFrame, pr
     [as_of - lookback - 3 h, as_of] form the training set. Returns the
     registry row with n_train, n_test and the pre-refit test accuracy. The
     scores of the folds are kept in `cross_validation/<version>` of the store.
+    A version that is published already is not fitted again.
     """
     as_of = REG.utc(as_of)
     hi = F.lit(as_of).cast("timestamp")
@@ -153,28 +154,27 @@ def retrain_frame(spark: SparkSession, events: DataFrame, entries: DataFrame, pr
         entry_window=F.col("start_tm").between(entry_lo, hi),
     )
     ts = cut_lineage(ts)
-    train = ts.filter(F.col("split") == "train")
-    test = ts.filter(F.col("split") == "test")
-    labels = C.class_labels(train)
     settings = svm.SvmSettings()
-    if finetune:
-        settings, _, _ = EV.tune(train, labels, trials=trials, folds=folds, seed=seed)
-    version = f"r{as_of:%Y%m%dT%H%M%S}-" + model_fingerprint(ts, settings)[:8]
-    EV.cross_validate(train, labels, settings, folds, seed).write.mode("ignore").parquet(
-        REG.resolve(store_root, f"cross_validation/{version}"))
-    pre = C.fit(train, labels, settings)
-    counts = ts.groupBy("split").count().collect()
-    n = {r["split"]: r["count"] for r in counts}
-    acc_row = C.predict(pre, test).agg(F.avg((F.col("name") == F.col("prediction")).cast("double"))).first()
-    test_accuracy = acc_row[0] if acc_row else None
-    final = C.fit(ts, C.class_labels(ts), settings)
-    row = publish_model_frame(spark, final, projects, registry_path, store_root, version, as_of, earlier)
-    return row.select(
-        "*",
-        F.lit(n.get("train", 0)).cast("long").alias("n_train"),
-        F.lit(n.get("test", 0)).cast("long").alias("n_test"),
-        F.lit(test_accuracy).cast("double").alias("test_accuracy"),
-    )
+    version = f"r{as_of:%Y%m%dT%H%M%S}-" + model_fingerprint(ts, (settings, finetune, trials, folds, seed))[:8]
+    known = REG.read_registry(spark, registry_path)
+    same = REG.published(known if earlier is None else known.unionByName(earlier), version)
+    summary_path = REG.resolve(store_root, f"retraining/{version}")
+    if same is None:
+        train, test = ts.filter(F.col("split") == "train"), ts.filter(F.col("split") == "test")
+        labels = C.class_labels(train)
+        if finetune:
+            settings, _, _ = EV.tune(train, labels, trials=trials, folds=folds, seed=seed)
+        # a run that stops before it publishes leaves its scores; the next one adds the same again
+        EV.cross_validate(train, labels, settings, folds, seed).write.mode("append").parquet(
+            REG.resolve(store_root, f"cross_validation/{version}"))
+        right = F.avg((F.col("name") == F.col("prediction")).cast("double")).alias("test_accuracy")
+        C.predict(C.fit(train, labels, settings), test).agg(right).withColumns(
+            {"n_train": F.lit(train.count()), "n_test": F.lit(test.count())}).write.mode("append").parquet(summary_path)
+        final = C.fit(ts, C.class_labels(ts), settings)
+        same = publish_model_frame(spark, final, projects, registry_path, store_root, version, as_of, earlier)
+    summary = spark.read.parquet(summary_path).limit(1)
+    return same.join(summary, how="left", on=F.lit(True)).select(
+        *same.columns, F.col("n_train").cast("long"), F.col("n_test").cast("long"), "test_accuracy")
 
 
 def retrain(spark: SparkSession, base: str, registry_path: str | None = None, store_root: str | None = None,
@@ -214,7 +214,8 @@ def append_results(spark: SparkSession, store: EntryStore, rows: DataFrame, crea
     """Append what became of each row: written as an entry, failed, or without a known project (`unresolved`).
 
     `rows` carries owner_id, event_id, run_id, description, start, stop,
-    duration, pid and status and must already be materialised. Rows whose
+    duration, pid and status, optionally start_tm (the exact start, which `start` gives in
+    whole seconds), and must already be materialised. Rows whose
     (owner_id, event_id) was handled before are skipped when `skip_done`, so
     reruns add nothing. One writer at a time.
     """
@@ -222,9 +223,10 @@ def append_results(spark: SparkSession, store: EntryStore, rows: DataFrame, crea
         ids = store.entries().select("id").unionByName(given_entries.select("id"))
         id_base = (ids.agg(F.max("id")).first()[0] or 0) + 1
         uploaded = F.col("status") == UPLOADED
-        todo = rows.select(*STATUS_COLUMNS, F.when(F.col("status") == FAILED, FAILED).alias("reason"))
+        exact = [c for c in ("start_tm",) if c in rows.columns]
+        todo = rows.select(*STATUS_COLUMNS, *exact, F.when(F.col("status") == FAILED, FAILED).alias("reason"))
         if unresolved is not None:
-            todo = todo.unionByName(unresolved.select(*REJECT_COLUMNS), allowMissingColumns=True)
+            todo = todo.unionByName(unresolved.select(*REJECT_COLUMNS, *exact), allowMissingColumns=True)
         else:
             todo = todo.withColumn("predicted_name", F.lit(None).cast("string"))
         if skip_done:

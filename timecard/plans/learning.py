@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,6 +119,22 @@ def cross_validate(spark: SparkSession, base: str, folds: int = EV.DEFAULT_FOLDS
     return EV.cross_validate(train, C.class_labels(train), folds=folds, seed=seed)
 
 
+def compare_model_inputs(spark: SparkSession, base: str, texts: tuple[str, ...] = ("text", "summary"),
+                         numeric: tuple[bool, ...] = (False, True)) -> DataFrame:
+    """Mean cross-validated scores for each text column in the TF-IDF block, with and without numeric columns.
+
+    All choices share the folds; the twelve string columns take part in each.
+    """
+    train = _corpus(labelled_set(spark, base))
+    labels, found = C.class_labels(train), []
+    for text in texts:
+        for numbers in numeric:
+            scores = EV.cross_validate(train, labels, feature_settings=C.FeatureSettings(text=text, numeric=numbers))
+            found.append(scores.where("fold = -1").select(
+                F.lit(text).alias("text_feature"), F.lit(numbers).alias("numeric"), "n_rows", *EV.METRICS))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 def tune_model(spark: SparkSession, base: str, trials: int = 200, folds: int = EV.DEFAULT_FOLDS,
                seed: int = EV.DEFAULT_SEED) -> DataFrame:
     """Random search over reg_param and fit_intercept; one row with the best trial."""
