@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import heapq
 import itertools
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
+import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import WORDS, prose
@@ -184,12 +187,28 @@ def test_no_piece_goes_on_past_a_space(piece_model):
     assert not [p for p in segmenter(piece_model).pieces if " " in p.lstrip(" ")] and SPACE == "▁"
 
 
-def test_segmentations_restore_their_texts(odd_documents, piece_model):
-    rows = segment_documents(odd_documents, piece_model).collect()
-    assert all(r.restored for r in rows) and {r.doc_id for r in rows} == {*range(11), None}
+def test_segmentations_start_with_the_encoding_of_the_library(spark, odd_documents, small_dir, piece_model):
+    library = sentencepiece.SentencePieceProcessor(model_file=piece_model)
+    docs = odd_documents.select("doc_id", "text").union(spark.read.parquet(f"{small_dir}/documents.parquet").select(
+        F.col("doc_id") + 1000, "text")).union(spark.createDataFrame([(900, "a ▁ b▁c "), (901, " ")], "doc_id long, text string"))
+    rows = segment_documents(docs, piece_model).collect()
+    given = {r.doc_id: r.text or "" for r in docs.collect()}
+    assert {r.doc_id: r.ids_crc32 for r in rows if r.rank == 0} == {
+        i: zlib.crc32(np.array(library.encode(t), "<u4").tobytes()) for i, t in given.items()}
+    assert all(r.restored == (r.doc_id != 900) for r in rows)
     assert all(a.score >= b.score for a, b in zip(rows, rows[1:]) if b.rank > 1)
 
 
+def test_long_words_take_little_memory(piece_model):
+    rng = np.random.default_rng(2)
+    word = "".join(map(chr, rng.integers(97, 123, size=40_000)))  # invented letters without a space
+    tracemalloc.start()
+    found = segmenter(piece_model).best(word, 3)
+    assert tracemalloc.get_traced_memory()[1] < 40e6
+    tracemalloc.stop()
+    assert len({ids for _, ids in found}) == 3 and found[0][0] >= found[1][0] >= found[2][0]
+
+
 def test_fingerprints_tell_edited_from_other_texts(spark, odd_documents):
     texts = [prose(i, 60 + i) for i in range(40)] + [prose(0, 60)]
     found = by_id(compare_neighbours(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
