@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from tests.llm.conftest import prose
 from timecard.llm.near_vectors import near_vectors
 from timecard.llm.quality import score_quality
-from timecard.llm.tool_calls import canonical_json, link_tool_calls, schema_errors
+from timecard.llm.tool_calls import canonical_json, conversation_levels, link_tool_calls, schema_errors
 from timecard.llm.toxicity import Windows, gradients, initial_weights, score_toxicity, window_scores
 
 
@@ -92,6 +93,27 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert own["e"].errors == ["unknown tool "] and len(found) == 7
 
 
+def test_arguments_that_cannot_be_read_are_errors(spark):
+    # made-up arguments: a number beyond all floats, half a character, brackets without end
+    odd = {'{"x": 1e999}': "$: not JSON", '{"x": "\\ud800"}': "$: half of a surrogate pair", "[" * 200_000 + "]" * 200_000: "$: nested too deeply"}
+    calls = [(1, n, str(n), "add", text, []) for n, text in enumerate(odd)]
+    found = link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>"),
+        spark.createDataFrame([], "conv_id long, turn long, call_id string, content string"), {"add": {}}).collect()
+    assert [r.errors for r in sorted(found, key=lambda r: r.turn)] == [[error] for error in odd.values()]
+    assert [json.loads(r.message)["arguments"] for r in sorted(found, key=lambda r: r.turn)] == list(odd)
+
+
+def test_levels_of_long_chains_and_random_needs():
+    assert max(conversation_levels({str(n): {str(n - 1)} for n in range(50_000)}).values()) == 49_999
+    rng = random.Random(5)
+    needs = {str(n): {str(rng.randrange(40)) for _ in range(rng.randrange(3))} for n in range(30)}
+    levels = conversation_levels(needs)
+    for call, own in needs.items():
+        known = own & needs.keys()
+        assert levels.get(call) == (max((levels[k] + 1 for k in known), default=0) if known <= levels.keys() else None)
+
+
 def test_canonical_json_and_schemas():
     value = json.loads('{"b": [1, {"z": null, "a": 1.5}], "a": "x"}')
     assert canonical_json(value) == '{"a":"x","b":[1,{"a":1.5,"z":null}]}'

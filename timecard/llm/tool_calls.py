@@ -1,13 +1,13 @@
 """Tool calls of conversations, linked with their results and written as canonical JSON.
 
 Calls and results meet in a hash join on conversation and call id. A call can name others whose results it uses; calls
-are put in topological order, one level at a time, each pass handling only the calls whose needs were met by the pass
-before. Arguments are validated against a schema for each tool.
+are put in topological order by conversation. Arguments are validated against a schema for each tool.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -54,16 +54,30 @@ def _not_json(text: str) -> None:
     raise ValueError(text)
 
 
+def _finite(text: str) -> float:
+    number = float(text)
+    return number if math.isfinite(number) else _not_json(text)
+
+
 def _message(name: str | None, call_id: str | None, arguments: str | None, results: list[str] | None,
              schemas: dict[str, dict]) -> tuple[str, list[str]]:
     if name is None:
         return canonical_json({"id": call_id, "results": results or []}), []
+    def message(value: object) -> str:
+        return canonical_json({"id": call_id, "name": name, "arguments": value, "results": results or []})
+
     try:
-        value = json.loads(arguments or "", parse_constant=_not_json)
+        value = json.loads(arguments or "", parse_constant=_not_json, parse_float=_finite)
         errors = schema_errors(value, schemas[name]) if name in schemas else [f"unknown tool {name}"]
+        written = message(value)
+        written.encode()
+        return written, errors
+    except UnicodeEncodeError:
+        return message(arguments), ["$: half of a surrogate pair"]
     except ValueError:
-        value, errors = arguments, ["$: not JSON"]
-    return canonical_json({"id": call_id, "name": name, "arguments": value, "results": results or []}), errors
+        return message(arguments), ["$: not JSON"]
+    except RecursionError:
+        return message(arguments), ["$: nested too deeply"]
 
 
 def _write(schemas: dict[str, dict]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -80,26 +94,56 @@ def _write(schemas: dict[str, dict]) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return write
 
 
+def conversation_levels(needs: dict[str, set[str]]) -> dict[str, int]:
+    """Levels of one conversation's calls, from the ids that each needs; see `call_levels`."""
+    waiting = {call: len(own & needs.keys()) for call, own in needs.items()}
+    users: dict[str, list[str]] = {}
+    for call, own in needs.items():
+        for need in own & needs.keys():
+            users.setdefault(need, []).append(call)
+    levels = {call: 0 for call, count in waiting.items() if not count}
+    ready = list(levels)
+    for call in ready:  # calls join the end of the list once all their needs are in it
+        for user in users.get(call, ()):
+            waiting[user] -= 1
+            if not waiting[user]:
+                levels[user] = levels[call] + 1
+                ready.append(user)
+    return levels
+
+
+def _order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Levels of conversations whose calls come in a row."""
+    now, needs, done = None, {}, []
+
+    def found() -> pa.RecordBatch:
+        rows = [(conv_id, call, level) for conv_id, own in done for call, level in conversation_levels(own).items()]
+        columns = zip(*rows) if rows else [[]] * 3
+        types = (pa.string(), pa.string(), pa.int32())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=[*KEY, "level"])
+
+    for batch in batches:
+        for conv_id, call_id, own in zip(*(c.to_pylist() for c in batch.columns)):
+            if conv_id != now:
+                done += [(now, needs)] if needs else []
+                now, needs = conv_id, {}
+            needs.setdefault(call_id, set()).update(own or [])
+        yield found()
+        done = []
+    done = [(now, needs)] if needs else []
+    yield found()
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
     """Return conv_id, call_id and level: 0 without needs, else one more than the highest level among the needs.
 
-    Needs that name no call of the conversation are met. Calls in a circle, or behind one, have no row.
+    Needs that name no call of the conversation are met. Calls in a circle, or behind one, have no row. One task orders a
+    conversation's calls in a single pass, however long their chains are; it gets their ids only, no texts.
     """
-    keys = calls.select(*KEY).distinct()
-    needs = cut_lineage(calls.select(*KEY, F.explode("needs").alias("need")).distinct()
-                        .join(keys.withColumnRenamed("call_id", "need"), ["conv_id", "need"], "left_semi"))
-    ready = cut_lineage(keys.join(needs, KEY, "left_anti").withColumn("level", F.lit(0)))
-    waiting = cut_lineage(needs.groupBy(*KEY).agg(F.count("*").alias("open")))
-    levels = ready
-    while not ready.isEmpty():
-        met = (needs.join(ready.select("conv_id", F.col("call_id").alias("need"), "level"), ["conv_id", "need"])
-               .groupBy(*KEY).agg(F.count("*").alias("met"), F.max("level").alias("below")))
-        left = cut_lineage(waiting.join(met, KEY, "left").select(
-            *KEY, (F.col("open") - F.coalesce("met", F.lit(0))).alias("open"), "below"))
-        ready = left.where("open = 0").select(*KEY, (F.col("below") + 1).alias("level"))
-        waiting = left.where("open > 0").select(*KEY, "open")
-        levels = levels.union(ready)
-    return levels
+    ids = calls.select(F.col("conv_id").cast("string"), F.col("call_id").cast("string"), "needs")
+    levels = ids.repartition("conv_id").sortWithinPartitions("conv_id").mapInArrow(
+        _order, "conv_id string, call_id string, level int")
+    return levels.select(*(F.col(name).cast(calls.schema[name].dataType).alias(name) for name in KEY), "level")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
@@ -112,7 +156,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     a circle of needs, and without a call), position (from 0 in the conversation, by level, turn and id, those without
     level last), status (answered, unanswered, or orphan without a call), errors (where arguments break their schema)
     and message (canonical JSON of the call and its results by turn). Of calls that repeat an id, the earliest counts. Rows
-    without conv_id or call_id can't be linked and are left out; a null name counts as an unknown tool.
+    without conv_id or call_id can't be linked and are left out; a null name counts as an unknown tool. Arguments that JSON,
+    Unicode or the parser's depth can't hold are kept as text, with an error.
     """
     usable = "conv_id is not null and call_id is not null"
     facts = F.struct("turn", F.coalesce("name", F.lit("")).alias("name"), "arguments", "needs")
