@@ -84,7 +84,7 @@ def fit(train: DataFrame, labels: list[str] | None = None, settings: svm.SvmSett
 def fit_and_predict(rows: DataFrame, labels: list[str], settings: svm.SvmSettings = svm.SvmSettings(),
                     feature_settings: FeatureSettings = FeatureSettings(), key: list[str] = ROW_KEY,
                     target: str = "name") -> DataFrame:
-    """Fit each problem on the rows that `fit` marks and predict its others: problem, key, target and prediction.
+    """Fit each problem on the rows that `fit` marks and predict its others: problem, key, target, prediction and confidence.
 
     One row of a table can take part in several problems, so all folds or time windows are fitted together.
     """
@@ -92,13 +92,14 @@ def fit_and_predict(rows: DataFrame, labels: list[str], settings: svm.SvmSetting
     held = vectors.where("not fit")
     found = svm.predict(held, svm.fit(vectors, len(labels), settings), key)
     return held.select("problem", *key, target).join(found, ["problem", *key]).select(
-        "problem", *key, target, decode(labels).alias("prediction"))
+        "problem", *key, target, decode(labels).alias("prediction"), "confidence")
 
 
-def predict(model: ProjectModel, rows: DataFrame, key: list[str] = ROW_KEY, out: str = "prediction") -> DataFrame:
-    """`rows` with the predicted project name in column `out`."""
+def predict(model: ProjectModel, rows: DataFrame, key: list[str] = ROW_KEY, out: str = "prediction",
+            carry: tuple[str, ...] = ()) -> DataFrame:
+    """`rows` with the predicted project name in column `out`; `carry` can add predicted_label and confidence."""
     vectors = sparse_vectors(rows.withColumn("problem", F.lit(0)), model.frequencies, key, model.feature_settings)
-    named = svm.predict(vectors, model.weights, key).select(*key, decode(model.labels).alias(out))
+    named = svm.predict(vectors, model.weights, key).select(*key, decode(model.labels).alias(out), *carry)
     return rows.join(named, key, "inner")
 
 

@@ -346,8 +346,9 @@ def held_out_accuracy(matrix: DataFrame, n_classes: int, settings: list[SvmSetti
 
 
 def predict(vectors: DataFrame, weights: DataFrame, key: list[str]) -> DataFrame:
-    """(problem, key, predicted_label): the class with the largest margin, the lowest one among equals.
+    """(problem, key, predicted_label, confidence): the class with the largest margin, the lowest one among equals.
 
+    confidence is that margin less the highest one of any other class.
     `vectors` has problem, key, idx and val. Rows are dealt into parts, and each part gets the weights it needs.
     """
     vectors = cut_lineage(vectors.select("problem", *key, "idx", "val"))
@@ -356,13 +357,13 @@ def predict(vectors: DataFrame, weights: DataFrame, key: list[str]) -> DataFrame
     needed = dealt.select("problem", "part", F.explode(F.array_append("idx", F.lit(INTERCEPT).cast("long"))).alias("index")).distinct()
     needed = needed.join(weights, ["problem", "index"]).select(
         F.col("problem").alias("for_problem"), F.col("part").alias("for_part"), "first_class", "index", "weights")
-    names = ["problem", *key, "predicted_label"]
+    names = ["problem", *key, "predicted_label", "confidence"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in vectors.select("problem", *key).schema)
 
     def choose(rows: pa.Table, known: pa.Table) -> pa.Table:
-        data, best = _Rows(rows, True), None
-        classes = known.column("first_class").to_numpy()
+        data, classes = _Rows(rows, True), known.column("first_class").to_numpy()
         absent = -1 - classes[classes < 0]
+        labels, top, second = np.zeros(rows.num_rows, dtype=np.int32), *np.full((2, rows.num_rows), -np.inf)
         for first in np.unique(classes[classes >= 0]):
             own = known.filter(pa.array(classes == first))
             stored = np.frombuffer(b"".join(own.column("weights").to_pylist()), np.float32).reshape(own.num_rows, -1)
@@ -370,10 +371,28 @@ def predict(vectors: DataFrame, weights: DataFrame, key: list[str]) -> DataFrame
             matrix[np.searchsorted(data.features, own.column("index").to_numpy())] = stored
             margins = np.add.reduceat(data.value[:, None] * matrix[data.at], data.starts[:-1])
             margins[:, np.isin(first + np.arange(margins.shape[1]), absent)] = -np.inf
-            labels, top = first + margins.argmax(axis=1), margins.max(axis=1)
-            best = (top, labels) if best is None else (np.maximum(best[0], top), np.where(top > best[0], labels, best[1]))
-        found = np.zeros(rows.num_rows, dtype=np.int32) if best is None else best[1].astype(np.int32)
-        return pa.table([*(rows.column(name) for name in names[:-1]), pa.array(found)], names=names)
+            ordered = np.sort(np.column_stack([margins, np.full(len(margins), -np.inf)]), axis=1)
+            labels = np.where(ordered[:, -1] > top, first + margins.argmax(axis=1), labels).astype(np.int32)
+            second = np.max([second, ordered[:, -2], np.minimum(top, ordered[:, -1])], axis=0)
+            top = np.maximum(top, ordered[:, -1])
+        return pa.table([*(rows.column(name) for name in names[:-2]), pa.array(labels), pa.array(top - second)], names=names)
 
     return dealt.groupBy("problem", "part").cogroup(needed.groupBy("for_problem", "for_part")).applyInArrow(
-        choose, f"{schema}, predicted_label int")
+        choose, f"{schema}, predicted_label int, confidence double")
+
+
+def by_class(weights: DataFrame) -> DataFrame:
+    """(problem, index, label, weight): the weights other than 0, one row for each class."""
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            problem, first, index = (batch.column(n).to_numpy() for n in range(3))
+            values = [np.frombuffer(v, np.float32) for v in batch.column(3).to_pylist()]
+            row = np.repeat(np.arange(len(values)), list(map(len, values)))
+            label = first[row] + np.arange(len(row)) - np.searchsorted(row, row)
+            weight = np.concatenate([np.zeros(0, np.float32), *values]).astype(float)
+            kept = np.flatnonzero(weight)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(problem[row][kept], pa.int32()), pa.array(index[row][kept], pa.int64()),
+                 pa.array(label[kept], pa.int32()), pa.array(weight[kept])], names=["problem", "index", "label", "weight"])
+    return weights.where("first_class >= 0").select("problem", "first_class", "index", "weights").mapInArrow(
+        unpack, "problem int, index long, label int, weight double")

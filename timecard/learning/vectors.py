@@ -56,6 +56,33 @@ def _fields(settings: FeatureSettings) -> Column:
     return F.array(*found)
 
 
+def _length(words: str) -> Column:
+    return F.sqrt(F.aggregate(words, F.lit(0.0), lambda total, word: total + word["value"] * word["value"]))
+
+
+def _weighted_words(rows: DataFrame, frequencies: DataFrame, own: list[str], settings: FeatureSettings) -> DataFrame:
+    """Each row's terms with count times idf, before they are brought to unit length."""
+    counts = rows.select(*own, F.explode(terms(settings.text)).alias("term")).groupBy(*own, "term").agg(
+        F.count("*").alias("n"))
+    word = F.struct(F.xxhash64(F.lit("term"), F.col("term")).alias("index"), (F.col("n") * F.col("idf")).alias("value"), "term")
+    return counts.join(frequencies, ["problem", "term"]).groupBy(*own).agg(F.sort_array(F.collect_list(word)).alias("words"))
+
+
+def named_features(rows: DataFrame, frequencies: DataFrame, key: list[str], settings: FeatureSettings) -> DataFrame:
+    """(problem, key, feature, value, index, amount): what `sparse_vectors` holds, with names.
+
+    `feature` is 'term' for a word of the text, else a string column's name; `value` is the word or the column's value.
+    """
+    own = ["problem", *key]
+    words = (_weighted_words(rows, frequencies, own, settings).withColumn("length", _length("words"))
+             .select(*own, "length", F.explode("words").alias("word"))
+             .select(*own, F.lit("term").alias("feature"), F.col("word.term").alias("value"), "word.index",
+                     (F.col("word.value") / F.col("length")).alias("amount")))
+    fields = F.explode(F.array(*(F.struct(F.lit(name).alias("feature"), F.col(name).alias("value"),
+                                          F.xxhash64(F.lit(name), F.col(name)).alias("index")) for name in STRING_FEATURES)))
+    return words.unionByName(rows.select(*own, fields.alias("f")).select(*own, "f.*", F.lit(1.0).alias("amount")))
+
+
 def sparse_vectors(rows: DataFrame, frequencies: DataFrame | None, key: list[str], settings: FeatureSettings,
                    extra: list[str] = ()) -> DataFrame:
     """(problem, key, extra, idx, val) for every row; terms that no fitted row of its problem has are left out."""
@@ -63,13 +90,9 @@ def sparse_vectors(rows: DataFrame, frequencies: DataFrame | None, key: list[str
     if settings.hashed:
         return FS.hashed_vectors(rows, own, settings.text_width, settings.category_width, list(extra)).withColumn(
             "idx", F.col("idx").cast("array<long>"))
-    counts = rows.select(*own, F.explode(terms(settings.text)).alias("term")).groupBy(*own, "term").agg(
-        F.count("*").alias("n"))
-    words = counts.join(frequencies, ["problem", "term"]).groupBy(*own).agg(F.sort_array(F.collect_list(
-        _entry(F.xxhash64(F.lit("term"), F.col("term")), F.col("n") * F.col("idf")))).alias("words"))
-    length = F.sqrt(F.aggregate("words", F.lit(0.0), lambda total, word: total + word["value"] * word["value"]))
+    words = _weighted_words(rows, frequencies, own, settings)
     unit = F.transform("words", lambda word: _entry(word["index"], word["value"] / F.col("length")))
     return (rows.select(*own, *extra, _fields(settings).alias("fields")).join(words, own, "left")
-            .withColumn("length", length)
+            .withColumn("length", _length("words"))
             .withColumn("all", F.when(F.col("words").isNull(), F.col("fields")).otherwise(F.concat(unit, "fields")))
             .select(*own, *extra, F.col("all.index").alias("idx"), F.col("all.value").alias("val")))
