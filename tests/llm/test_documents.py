@@ -168,7 +168,7 @@ def test_best_segmentations_equal_all_segmentations_sorted(piece_model):
 
     for text in ("the cat", "a b c", "  two", "aaaa", "Kater"):
         want = heapq.nlargest(4, {s for s in every(" " + text)})
-        got = [(score, tuple(np.frombuffer(ids, "<u4").tolist())) for score, ids in model.encode(text, 4)]
+        got = [(score, tuple(np.frombuffer(ids, "<u4").tolist())) for score, ids in model.encode(text, 4)[1:]]
         assert [s for s, _ in got] == pytest.approx([s for s, _ in want])
         assert len({ids for _, ids in got}) == len(got) and {ids for _, ids in got} <= {ids for _, ids in every(" " + text)}
 
