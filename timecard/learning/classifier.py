@@ -11,13 +11,14 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timecard.learning import svm
+from timecard.learning import mllib_models, svm
 from timecard.learning.feature_tables import ROW_KEY
 from timecard.learning.vectors import NUMERIC_FEATURES, FeatureSettings, document_frequencies, sparse_vectors
 from timecard.schemas import STRING_FEATURES
 from timecard.session import cut_lineage
 
 
+KINDS = ("linear_svm", "logistic_regression", "naive_bayes")
 # All columns that features can be made of.
 FEATURE_COLUMNS = [*STRING_FEATURES, *NUMERIC_FEATURES]
 META_SCHEMA = (
@@ -70,27 +71,35 @@ def matrix(rows: DataFrame, labels: list[str], settings: FeatureSettings, key: l
                                     "idx", "val")), frequencies
 
 
+def fit_weights(vectors: DataFrame, n_classes: int, kind: str, settings: svm.SvmSettings) -> DataFrame:
+    """Weights of a model of one of KINDS for each problem; `settings` are those of the SVM."""
+    if kind == "linear_svm":
+        return svm.fit(vectors, n_classes, settings)
+    return {"logistic_regression": mllib_models.fit_logistic_regression,
+            "naive_bayes": mllib_models.fit_naive_bayes}[kind](vectors, n_classes)
+
+
 def fit(train: DataFrame, labels: list[str] | None = None, settings: svm.SvmSettings = svm.SvmSettings(),
         feature_settings: FeatureSettings = FeatureSettings(), key: list[str] = ROW_KEY,
-        target: str = "name") -> ProjectModel:
-    """Fit features on `train` only, then the one-vs-rest SVMs."""
+        target: str = "name", kind: str = "linear_svm") -> ProjectModel:
+    """Fit features on `train` only, then a classifier of one of KINDS."""
     labels = labels or class_labels(train, target)
     rows = train.withColumns({"problem": F.lit(0), "fit": F.lit(True)})
     vectors, frequencies = matrix(rows, labels, feature_settings, key, target)
-    weights = cut_lineage(svm.fit(vectors, len(labels), settings))
+    weights = cut_lineage(fit_weights(vectors, len(labels), kind, settings))
     return ProjectModel(labels, weights, frequencies, feature_settings, settings)
 
 
 def fit_and_predict(rows: DataFrame, labels: list[str], settings: svm.SvmSettings = svm.SvmSettings(),
                     feature_settings: FeatureSettings = FeatureSettings(), key: list[str] = ROW_KEY,
-                    target: str = "name") -> DataFrame:
+                    target: str = "name", kind: str = "linear_svm") -> DataFrame:
     """Fit each problem on the rows that `fit` marks and predict its others: problem, key, target, prediction and confidence.
 
     One row of a table can take part in several problems, so all folds or time windows are fitted together.
     """
     vectors, _ = matrix(rows, labels, feature_settings, key, target)
     held = vectors.where("not fit")
-    found = svm.predict(held, svm.fit(vectors, len(labels), settings), key)
+    found = svm.predict(held, fit_weights(vectors, len(labels), kind, settings), key)
     return held.select("problem", *key, target).join(found, ["problem", *key]).select(
         "problem", *key, target, decode(labels).alias("prediction"), "confidence")
 

@@ -40,12 +40,16 @@ def term_idf(corpus: DataFrame, key: list[str] = ROW_KEY, text: str = "text") ->
     return ranked.select("term", "df", "idf", "position")
 
 
-def tfidf(examples: DataFrame, vocab: DataFrame, key: list[str] = ROW_KEY, text: str = "text") -> DataFrame:
-    """(key, term, weight): count x idf over vocabulary terms, L2-normalised per row."""
-    raw = term_counts(examples, key, text).join(vocab.select("term", "idf"), "term", "inner")
+def tfidf(examples: DataFrame, vocab: DataFrame, key: list[str] = ROW_KEY, text: str = "text",
+          carry: list[str] = ()) -> DataFrame:
+    """(key, term, weight): count x idf over vocabulary terms, L2-normalised per row.
+
+    Vocabulary columns named in `carry` come along.
+    """
+    raw = term_counts(examples, key, text).join(vocab.select("term", "idf", *carry), "term", "inner")
     raw = raw.withColumn("_raw", F.col("count") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(*key)))
-    return raw.select(*key, "term", (F.col("_raw") / norm).alias("weight"))
+    return raw.select(*key, "term", (F.col("_raw") / norm).alias("weight"), *carry)
 
 
 def feature_values(examples: DataFrame, key: list[str] = ROW_KEY, features: list[str] = STRING_FEATURES) -> DataFrame:
@@ -88,10 +92,9 @@ def block_offsets(vocab: DataFrame, dictionary: DataFrame, features: list[str] =
         "feature", (F.lit(vocab_size) + F.coalesce(F.sum("_size").over(w), F.lit(0))).cast("int").alias("offset"))
 
 
-def assemble_features(tfidf_rows: DataFrame, vocab: DataFrame, hot: DataFrame, offsets: DataFrame,
-                      key: list[str] = ROW_KEY) -> DataFrame:
-    """(key, index, value): the non-zero entries of each example's vector."""
-    text_part = tfidf_rows.join(vocab.select("term", "position"), "term", "inner").select(
+def assemble_features(tfidf_rows: DataFrame, hot: DataFrame, offsets: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
+    """(key, index, value): the non-zero entries of each example's vector. `tfidf_rows` carry their terms' position."""
+    text_part = tfidf_rows.select(
         *key, F.col("position").alias("index"), F.col("weight").alias("value"))
     cat_part = (
         hot.filter(F.col("position").isNotNull())

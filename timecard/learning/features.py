@@ -1,9 +1,8 @@
 """Fitted feature spaces and per-row sparse vectors, kept as DataFrames.
 
 A `FeatureSpace` is the vocabulary with idf values, the category
-dictionaries and the block offsets, all fitted on training rows. `vectors`
-turns example rows into (key, idx, val) sparse vectors: the non-zero
-entries of `assemble_features`, gathered per row in index order.
+dictionaries and the block offsets, all fitted on training rows. `entries`
+gives the non-zero entries of each row's vector.
 The hashed space replaces the fitted vocabulary and dictionaries with
 fixed-width hashing, so the model width no longer grows with the data.
 """
@@ -12,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timecard.functions.text import terms
@@ -43,9 +42,9 @@ def fit_space(corpus: DataFrame, key: list[str] = FT.ROW_KEY, features: list[str
 def entries(space: FeatureSpace, rows: DataFrame, key: list[str]) -> DataFrame:
     """(key, index, value): non-zero vector entries of each row under the fitted space."""
     feats = list(space.features)
-    weights = FT.tfidf(rows, space.vocab, key)
+    weights = FT.tfidf(rows, space.vocab, key, carry=["position"])
     hot = FT.one_hot(rows, space.dictionary, key, feats)
-    return FT.assemble_features(weights, space.vocab, hot, space.offsets, key)
+    return FT.assemble_features(weights, hot, space.offsets, key)
 
 
 def gather(rows: DataFrame, parts: DataFrame, key: list[str], extra: list[str] = ()) -> DataFrame:
@@ -61,11 +60,6 @@ def gather(rows: DataFrame, parts: DataFrame, key: list[str], extra: list[str] =
     )
 
 
-def vectors(space: FeatureSpace, rows: DataFrame, key: list[str], extra: list[str] = ()) -> DataFrame:
-    """(key, *extra, idx, val) sparse vectors for every input row."""
-    return gather(rows, entries(space, rows, key), key, list(extra))
-
-
 # ---- Hashed features ----------------------------------------------------------
 
 def hashed_entries(rows: DataFrame, key: list[str], text_width: int = 1 << 18, category_width: int = 1 << 18,
@@ -97,19 +91,3 @@ def hashed_entries(rows: DataFrame, key: list[str], text_width: int = 1 << 18, c
 def hashed_vectors(rows: DataFrame, key: list[str], text_width: int = 1 << 18, category_width: int = 1 << 18,
                    extra: list[str] = ()) -> DataFrame:
     return gather(rows, hashed_entries(rows, key, text_width, category_width), key, list(extra))
-
-
-def save_space(space: FeatureSpace, path: str) -> None:
-    space.vocab.write.mode("errorifexists").parquet(f"{path}/vocab.parquet")
-    space.dictionary.write.mode("errorifexists").parquet(f"{path}/dictionary.parquet")
-    space.offsets.write.mode("errorifexists").parquet(f"{path}/offsets.parquet")
-
-
-def load_space(spark: SparkSession, path: str, width: int, features: list[str]) -> FeatureSpace:
-    return FeatureSpace(
-        spark.read.parquet(f"{path}/vocab.parquet"),
-        spark.read.parquet(f"{path}/dictionary.parquet"),
-        spark.read.parquet(f"{path}/offsets.parquet"),
-        width,
-        tuple(features),
-    )

@@ -40,6 +40,7 @@ INTERCEPT = -1  # index of the feature that every row has
 WEIGHT, DUALS, REPORT, SCORES = range(4)
 UNIT = ["problem", "models", "part"]
 UNIT_SCHEMA = "problem int, models int, part int"
+WEIGHTS_SCHEMA = "problem int, first_class int, index long, weights binary"
 STEP_SCHEMA = f"{UNIT_SCHEMA}, kind int, index long, before binary, change binary, figures array<double>"
 
 
@@ -328,7 +329,7 @@ def fit(matrix: DataFrame, n_classes: int, settings: SvmSettings = SvmSettings()
               for label, n in enumerate(problem.counts) if n == 0]
     found = out.where(F.col("kind") == WEIGHT).select("problem", first.alias("first_class"), "index", weights.alias("weights"))
     return found.dropDuplicates(["problem", "first_class", "index"]).union(
-        matrix.sparkSession.createDataFrame(absent, "problem int, first_class int, index long, weights binary"))
+        matrix.sparkSession.createDataFrame(absent, WEIGHTS_SCHEMA))
 
 
 def held_out_accuracy(matrix: DataFrame, n_classes: int, settings: list[SvmSettings]) -> list[float]:

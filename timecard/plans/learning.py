@@ -15,15 +15,19 @@ from timecard.learning import svm
 from timecard.operators.sequence import position_within
 from timecard.plans.meetings import training_set_frame
 from timecard.plans.tables import Tables
+from timecard.schemas import STRING_FEATURES
 from timecard.session import cut_lineage
 
 KEY = FT.ROW_KEY
+# What the text features read.
+TEXTS = (*KEY, "text", "split")
+FIELDS = (*KEY, *STRING_FEATURES, "split")
 
 
-def labelled_set(spark: SparkSession, base: str) -> DataFrame:
-    """The training set, materialised once: every learning step reads it repeatedly."""
+def labelled_set(spark: SparkSession, base: str, columns: tuple[str, ...] = ("*",)) -> DataFrame:
+    """The training set, or some of its columns, materialised once: every learning step reads it repeatedly."""
     t = Tables(spark, base)
-    return cut_lineage(training_set_frame(t.calendar_events, t.time_entries, t.projects))
+    return cut_lineage(training_set_frame(t.calendar_events, t.time_entries, t.projects).select(*columns))
 
 
 def _corpus(ts: DataFrame) -> DataFrame:
@@ -31,29 +35,29 @@ def _corpus(ts: DataFrame) -> DataFrame:
 
 
 def term_counts(spark: SparkSession, base: str) -> DataFrame:
-    return FT.term_counts(labelled_set(spark, base))
+    return FT.term_counts(labelled_set(spark, base, TEXTS))
 
 
 def term_idf(spark: SparkSession, base: str) -> DataFrame:
-    return FT.term_idf(_corpus(labelled_set(spark, base)))
+    return FT.term_idf(_corpus(labelled_set(spark, base, TEXTS)))
 
 
 def tfidf(spark: SparkSession, base: str) -> DataFrame:
-    ts = labelled_set(spark, base)
+    ts = labelled_set(spark, base, TEXTS)
     return FT.tfidf(ts, FT.term_idf(_corpus(ts)))
 
 
 def category_dictionary(spark: SparkSession, base: str) -> DataFrame:
-    return FT.category_dictionary(_corpus(labelled_set(spark, base)))
+    return FT.category_dictionary(_corpus(labelled_set(spark, base, FIELDS)))
 
 
 def one_hot(spark: SparkSession, base: str) -> DataFrame:
-    ts = labelled_set(spark, base)
+    ts = labelled_set(spark, base, FIELDS)
     return FT.one_hot(ts, FT.category_dictionary(_corpus(ts)))
 
 
 def assemble_features(spark: SparkSession, base: str) -> DataFrame:
-    ts = labelled_set(spark, base)
+    ts = labelled_set(spark, base, FIELDS)
     return FS.entries(FS.fit_space(_corpus(ts)), ts, KEY)
 
 
@@ -65,13 +69,13 @@ def hashed_text_features(spark: SparkSession, base: str, text_width: int = 1 <<
 
 def encode_labels(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct name with its class number (rank in code-point order)."""
-    names = labelled_set(spark, base).select("name").distinct().withColumn("_g", F.lit(0))
+    names = labelled_set(spark, base, ("name",)).select("name").distinct().withColumn("_g", F.lit(0))
     return position_within(names, ["_g"], [F.col("name").asc()], name="label").select("name", "label")
 
 
 def stratified_folds(spark: SparkSession, base: str, folds: int = EV.DEFAULT_FOLDS,
                      seed: int = EV.DEFAULT_SEED) -> DataFrame:
-    train = _corpus(labelled_set(spark, base))
+    train = _corpus(labelled_set(spark, base, (*KEY, "name", "split")))
     return EV.stratified_folds(train, folds, seed).select(*KEY, "name", "fold")
 
 
@@ -94,7 +98,7 @@ def classification_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def majority_baseline(spark: SparkSession, base: str) -> DataFrame:
-    return EV.majority_baseline(labelled_set(spark, base))
+    return EV.majority_baseline(labelled_set(spark, base, ("name", "split")))
 
 
 def holdout_evaluation(spark: SparkSession, base: str) -> DataFrame:
@@ -135,6 +139,15 @@ def compare_model_inputs(spark: SparkSession, base: str, texts: tuple[str, ...]
     return functools.reduce(DataFrame.unionByName, found)
 
 
+def compare_classifiers(spark: SparkSession, base: str, kinds: tuple[str, ...] = C.KINDS) -> DataFrame:
+    """Mean cross-validated scores of each kind of classifier, on the same features and folds."""
+    train = _corpus(labelled_set(spark, base))
+    labels = C.class_labels(train)
+    return functools.reduce(DataFrame.unionByName, [
+        EV.cross_validate(train, labels, kind=kind).where("fold = -1").select(F.lit(kind).alias("classifier"), "n_rows", *EV.METRICS)
+        for kind in kinds])
+
+
 def tune_model(spark: SparkSession, base: str, trials: int = 200, folds: int = EV.DEFAULT_FOLDS,
                seed: int = EV.DEFAULT_SEED) -> DataFrame:
     """Random search over reg_param and fit_intercept; one row with the best trial."""
