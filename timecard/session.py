@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings every job assumes: instants are read and written in UTC; the
 # adaptive planner may coalesce partitions, split skewed join partitions and
 # switch a join to broadcast once runtime sizes are known; results that come
-# back to Python (model gradients) travel as Arrow batches.
+# back to Python travel as Arrow batches.
 SESSION_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
