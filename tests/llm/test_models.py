@@ -95,7 +95,8 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
 
 def test_arguments_that_cannot_be_read_are_errors(spark):
     # made-up arguments: a number beyond all floats, half a character, brackets without end
-    odd = {'{"x": 1e999}': "$: not JSON", '{"x": "\\ud800"}': "$: half of a surrogate pair", "[" * 200_000 + "]" * 200_000: "$: nested too deeply"}
+    odd = {'{"x": 1e999}': "$: not JSON", '{"x": "\\ud800"}': "$: half of a surrogate pair",
+           "[" * 200_000 + "]" * 200_000: "$: nested too deeply"}
     calls = [(1, n, str(n), "add", text, []) for n, text in enumerate(odd)]
     found = link_tool_calls(
         spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>"),

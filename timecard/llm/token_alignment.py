@@ -1,11 +1,11 @@
 """Alignment of two tokenizers over whole texts: which tokens share bytes, and how often each pair of ids does.
 
 Tokens of both tokenizers are laid over a text's bytes; two that overlap are linked. Words align alike wherever they
-stand, so each process keeps the alignment of those it has met. Pairs of ids are counted over all
-texts and given to the texts again in a second pass. For that, a minimal perfect hash numbers the distinct pairs from 0
-without gaps, so that counts are plain vectors: each task adds up its own, and a tree of sums makes one of them. The pair
-stored under a number verifies every look-up. Pairs are dealt into slices by hash. If they are too many to be sent out at
-once, the second pass is repeated for a few slices at a time.
+stand, so each process keeps the alignment of those it has met. Pairs of ids are counted over all texts and given to the
+texts again in a second pass. For that, a minimal perfect hash numbers the distinct pairs from 0 without gaps, so that
+counts are plain vectors: each task adds up its own, and a tree of sums makes one of them. The pair stored under a
+number verifies every look-up. Pairs are dealt into slices by hash. If they are too many to be sent out at once, the
+second pass is repeated for a few slices at a time.
 """
 
 from __future__ import annotations
