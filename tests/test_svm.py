@@ -49,11 +49,11 @@ def clouds():
 
 def test_parts_reach_the_same_optimum(spark, clouds, monkeypatch):
     data, fitted = spark.createDataFrame(clouds, SCHEMA), [row for row in clouds if row[3]]
-    settings = svm.SvmSettings(reg_param=0.1, tol=0.05)
-    alone = objective(fitted, weights_of(svm.fit(data, 3, settings), 230, 3), 0.1)
+    settings = svm.SvmSettings(reg_param=0.01, tol=0.05)
+    alone = objective(fitted, weights_of(svm.fit(data, 3, settings), 230, 3), 0.01)
     one = svm.held_out_accuracy(data, 3, [settings])
     monkeypatch.setattr(svm, "ROWS_PER_PART", 200)
-    dealt = objective(fitted, weights_of(svm.fit(data, 3, settings), 230, 3), 0.1)
+    dealt = objective(fitted, weights_of(svm.fit(data, 3, settings), 230, 3), 0.01)
     limit = 0.05 * 2 / 3  # what always guessing "no" would lose, times tol
     assert np.all(np.abs(alone - dealt) <= limit) and np.all(dealt < 0.5)
     assert abs(svm.held_out_accuracy(data, 3, [settings])[0] - one[0]) < 0.05
