@@ -1,10 +1,9 @@
 """Collapse landed histories to current versions.
 
 Both tables land every version of a record, plus redelivered copies. The
-newest version per key is kept with a `row_number() = 1` filter over the key,
-which Spark plans with a partial group limit before the shuffle, so repeated
-copies are thinned map-side. The key includes the event or entry id, so no
-single calendar (however large) concentrates in one task.
+newest version per key is kept with a `row_number() = 1` filter over the key.
+The key includes the event or entry id, so no single calendar (however large)
+concentrates in one task.
 """
 
 from __future__ import annotations
@@ -64,7 +63,8 @@ def latest_event_versions(events: DataFrame, full_row: bool = True) -> DataFrame
     Cancelled versions are kept.
     """
     w = Window.partitionBy("owner_id", "id").orderBy(*_event_order(full_row))
-    return events.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    # Dealt out first: the order's expressions, which repeat much of a row, are then worked out after the shuffle.
+    return events.repartition("owner_id", "id").withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def current_events(events: DataFrame) -> DataFrame:
