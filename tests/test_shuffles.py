@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from timecard.operators.versions import latest_event_versions
 from timecard.schemas import CALENDAR_EVENTS
+from timecard.streaming import ingest
 
 
 def plan(df) -> str:
@@ -21,3 +22,10 @@ def test_newest_versions_are_ranked_after_the_shuffle(spark, scratch):
     found = plan(latest_event_versions(spark.read.parquet(f"{scratch}/events")))
     assert found.count("Exchange") == 1 and "array_join" in found
     assert "array_join" not in found[found.index("Exchange"):]
+
+
+def test_known_versions_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(1, "a", "x"), (1, "b", None), (2, "a", "x")], "owner_id long, id string, etag string")
+    new = ingest._null_safe_anti(rows, rows.where("owner_id = 1"), ingest.VERSION_KEY)
+    assert [row.owner_id for row in new.collect()] == [2]
+    assert "Broadcast" not in plan(new)

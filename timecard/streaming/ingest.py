@@ -46,7 +46,8 @@ def earliest_versions(rows: DataFrame) -> DataFrame:
 
 
 def _null_safe_anti(new: DataFrame, old: DataFrame, cols: list[str]) -> DataFrame:
-    o = old.select(*[F.col(c).alias(f"_o_{c}") for c in cols])
+    # a broadcast would pass the table's keys through the driver once for each batch
+    o = old.select(*[F.col(c).alias(f"_o_{c}") for c in cols]).hint("merge")
     cond = None
     for c in cols:
         term = new[c].eqNullSafe(o[f"_o_{c}"])
@@ -61,7 +62,7 @@ def merge_responses(responses: DataFrame, table: EventTable) -> int:
     # what is new is decided under the lock, so that two writers can't both add a row
     with writer_lock(spark, f"{table.root}/_writer.lock"):
         new_rows = cut_lineage(_null_safe_anti(fresh, table.events(), VERSION_KEY).select(*CALENDAR_EVENT_COLUMNS))
-        new_bad = cut_lineage(bad.join(table.quarantined().select("response_id"), "response_id", "left_anti"))
+        new_bad = cut_lineage(bad.join(table.quarantined().select("response_id").hint("merge"), "response_id", "left_anti"))
         new_rows.write.mode("append").parquet(table.events_path)
         new_bad.write.mode("append").parquet(table.quarantine_path)
     return new_rows.count()
