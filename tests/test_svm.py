@@ -72,3 +72,16 @@ def test_settings_fitted_together_score_as_alone(spark, clouds):
 def test_no_rows_are_refused(spark):
     with pytest.raises(ValueError):
         svm.fit(spark.createDataFrame([], SCHEMA), 2)
+
+
+def test_parts_exchange_only_features_that_they_share(spark, clouds, monkeypatch):
+    rounds, cut = [], svm.cut_lineage
+    monkeypatch.setattr(svm, "ROWS_PER_PART", 200)
+    monkeypatch.setattr(svm, "cut_lineage", lambda df: rounds.append(cut(df)) or rounds[-1])
+    # each row also has a feature of its own
+    own = [(*row[:4], [*row[4], 1000 + row[1]], [*row[5], 1.0]) for row in clouds]
+    svm.fit(spark.createDataFrame(own, SCHEMA), 3, svm.SvmSettings(reg_param=0.1)).collect()
+    sent = [{r["index"] for r in out.where(f"kind = {svm.WEIGHT}").collect()} for out in rounds[:-1]]
+    assert any(sent) and all(max(found, default=0) < 1000 for found in sent)
+    last = {r["index"] for r in rounds[-1].where(f"kind = {svm.WEIGHT}").collect()}
+    assert {1000 + row[1] for row in clouds if row[3]} <= last
