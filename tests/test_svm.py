@@ -85,3 +85,12 @@ def test_parts_exchange_only_features_that_they_share(spark, clouds, monkeypatch
     assert any(sent) and all(max(found, default=0) < 1000 for found in sent)
     last = {r["index"] for r in rounds[-1].where(f"kind = {svm.WEIGHT}").collect()}
     assert {1000 + row[1] for row in clouds if row[3]} <= last
+
+
+def test_parts_agree_in_few_rounds_however_rows_are_numbered(spark, clouds, monkeypatch):
+    rounds, cut = [], svm.cut_lineage
+    monkeypatch.setattr(svm, "ROWS_PER_PART", 200)
+    monkeypatch.setattr(svm, "cut_lineage", lambda df: rounds.append(cut(df)) or rounds[-1])
+    # the rows' numbers tell their classes, so parts of every third row would have one class each
+    svm.fit(spark.createDataFrame(clouds, SCHEMA), 3, svm.SvmSettings(reg_param=0.01)).collect()
+    assert len(rounds) <= 10
