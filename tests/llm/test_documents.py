@@ -18,7 +18,7 @@ from timecard.llm.fingerprints import compare_neighbours, edited_text, similar_d
 from timecard.llm.near_duplicates import near_duplicates
 from timecard.llm.near_vectors import MIN_COSINE, grow_trees, leaves_of, near_vectors
 from timecard.llm.packing import CAPACITY, best_fit, cut_points, empty_bins, pack_documents
-from timecard.llm.segmentation import SPACE, segment_documents, segmenter
+from timecard.llm.segmentation import SPACE, piece_scores, segment_documents, segmenter
 from timecard.llm.token_counts import count_tokens
 from timecard.llm.token_files import decode_ids, encode_ids, read_token_files, write_token_files
 from timecard.session import scratch_path
@@ -187,6 +187,16 @@ def test_no_piece_goes_on_past_a_space(piece_model):
     assert not [p for p in segmenter(piece_model).pieces if " " in p.lstrip(" ")] and SPACE == "▁"
 
 
+def test_pieces_are_counted_in_all_documents(spark, piece_model):
+    texts = [prose(n, 5) + [" ", "", "\n x", SPACE + "y"][n % 4] for n in range(1500)]
+    model = segmenter(piece_model).model
+    counts = np.full(model.get_piece_size(), 0.5)
+    for ids in model.encode(texts):
+        np.add.at(counts, ids, 1)
+    docs = spark.createDataFrame(list(enumerate([*texts, None])), "doc_id long, text string")
+    assert np.allclose(piece_scores(docs, piece_model), np.log(counts / counts.sum()))
+
+
 def test_segmentations_start_with_the_encoding_of_the_library(spark, odd_documents, small_dir, piece_model):
     library = sentencepiece.SentencePieceProcessor(model_file=piece_model)
     docs = odd_documents.select("doc_id", "text").union(spark.read.parquet(f"{small_dir}/documents.parquet").select(

@@ -1,7 +1,7 @@
 """Encodings of whole texts by a SentencePiece model, and the other segmentations that are most likely.
 
 A model of the pair-merging kind has no scores that can be added up: it keeps the order of its merges. So the encoding is the
-library's, and segmentations are ranked by how frequent their pieces are in encoded documents.
+library's, and segmentations are ranked by how frequent their pieces are in all encoded documents.
 
 No piece goes on past a space that follows other characters, so a text's segmentations combine those of its words, each
 with the spaces before it. Within a word, forward Viterbi scores tell exactly how well any start of the word can do.
@@ -14,6 +14,7 @@ text's other segmentations change are searched further.
 
 from __future__ import annotations
 
+import collections
 import functools
 import heapq
 import itertools
@@ -31,8 +32,8 @@ from pyspark.sql import functions as F
 from timecard.llm.token_ids import tokenizer_path
 
 BEST = 4
-# Documents, chosen by the hash of their ids, in which pieces are counted.
-SAMPLE_DOCUMENTS = 1000
+# Different words that are held while pieces are counted.
+COUNTED_WORDS = 1 << 17
 SPACE = "▁"
 # Score of each byte of a character that no piece covers: below any piece's.
 BYTE_SCORE = -100_000.0
@@ -266,21 +267,32 @@ def segmenter(path: str, scores: tuple[float, ...] | None = None) -> Segmenter:
     return Segmenter(path, scores)
 
 
-def piece_scores(docs: DataFrame, path: str, sample: int = SAMPLE_DOCUMENTS) -> tuple[float, ...]:
-    """Log frequency of each piece in the library's encodings of `sample` documents; unseen ones count as half a piece."""
+def piece_scores(docs: DataFrame, path: str) -> tuple[float, ...]:
+    """Log frequency of each piece in the library's encodings of all documents; unseen ones count as half a piece."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        model, words = sentencepiece.SentencePieceProcessor(model_file=path), collections.Counter()
         total = np.zeros(model.get_piece_size(), np.int64)
+
+        def add_words() -> None:
+            total[model.piece_to_id(SPACE)] += words.pop(" ", 0)  # the library gives nothing for a text of no characters
+            found = model.encode([word[1:] for word in words], num_threads=1)
+            times = np.repeat(np.fromiter(words.values(), np.int64), list(map(len, found)))
+            np.add.at(total, np.fromiter(itertools.chain.from_iterable(found), np.int64), times)
+            words.clear()
+
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                total += np.bincount(np.array(model.encode(text), np.int64), minlength=len(total))
+                if SPACE in text:  # see `Segmenter._encode_words`
+                    total += np.bincount(np.array(model.encode(text), np.int64), minlength=len(total))
+                elif text:
+                    words.update(_words.findall(" " + text))
+                if len(words) > COUNTED_WORDS:
+                    add_words()
+        add_words()
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], names=["id", "n"])
 
-    place = F.xxhash64("doc_id")
-    last = docs.select(place.alias("place")).orderBy("place").limit(sample).agg(F.max("place")).first()[0]
-    some = docs.where("text is not null").where(place <= F.lit(last).cast("long")).select("text")
-    rows = some.mapInArrow(count, "id int, n long").groupBy("id").sum("n").collect()
+    rows = docs.where("text is not null").select("text").mapInArrow(count, "id int, n long").groupBy("id").sum("n").collect()
     counts = np.full(sentencepiece.SentencePieceProcessor(model_file=path).get_piece_size(), 0.5)
     for number, found in rows:
         counts[number] += found
