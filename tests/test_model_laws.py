@@ -64,3 +64,18 @@ def test_cross_validation_rows(spark, labelled):
     assert sum(cv[f].n_rows for f in (0, 1, 2)) == train.count()
     for r in cv.values():
         assert 0.0 <= r.accuracy <= 1.0 and -1.0 <= r.mcc <= 1.0 and 0.0 <= r.f1 <= 1.0
+
+
+def test_metrics_read_the_predictions_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = [("g", label, prediction) for label, prediction in zip("AAABBC", "AABBBA")]
+    pairs = spark.createDataFrame(rows, "group string, label string, prediction string").mapInArrow(
+        watch, "group string, label string, prediction string")
+    assert EV.classification_metrics(pairs).first().accuracy == pytest.approx(4 / 6)
+    assert seen.value == len(rows)
