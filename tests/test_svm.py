@@ -94,3 +94,7 @@ def test_parts_agree_in_few_rounds_however_rows_are_numbered(spark, clouds, monk
     # the rows' numbers tell their classes, so parts of every third row would have one class each
     svm.fit(spark.createDataFrame(clouds, SCHEMA), 3, svm.SvmSettings(reg_param=0.01)).collect()
     assert len(rounds) <= 10
+
+
+def test_rows_are_copied_for_few_groups_of_classes():
+    assert len(svm._model_groups([svm.SvmSettings()], 33, svm.CLASSES_PER_TASK, svm.MODELS_PER_TASK)) <= 3
