@@ -98,3 +98,9 @@ def test_parts_agree_in_few_rounds_however_rows_are_numbered(spark, clouds, monk
 
 def test_rows_are_copied_for_few_groups_of_classes():
     assert len(svm._model_groups([svm.SvmSettings()], 33, svm.CLASSES_PER_TASK, svm.MODELS_PER_TASK)) <= 3
+
+
+def test_a_part_keeps_few_models_at_a_time():
+    groups = svm._model_groups([svm.SvmSettings()] * 200, 33, 33, svm.MODELS_PER_PART)
+    assert sum(len(group.classes()) for group in groups) == 200 * 33
+    assert max(len(group.classes()) for group in groups) <= 100
