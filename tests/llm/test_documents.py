@@ -18,7 +18,7 @@ from timecard.llm.fingerprints import compare_neighbours, edited_text, similar_d
 from timecard.llm.near_duplicates import near_duplicates
 from timecard.llm.near_vectors import MIN_COSINE, grow_trees, leaves_of, near_vectors
 from timecard.llm.packing import CAPACITY, best_fit, cut_points, empty_bins, pack_documents
-from timecard.llm.segmentation import SPACE, piece_scores, segment_documents, segmenter
+from timecard.llm.segmentation import SPACE, piece_scores, segment_documents, segmenter, split_words
 from timecard.llm.token_counts import count_tokens
 from timecard.llm.token_files import decode_ids, encode_ids, read_token_files, write_token_files
 from timecard.session import scratch_path
@@ -282,3 +282,12 @@ def test_near_vectors_of_every_length_meet(spark):
         own = [(i, np.array(v) / np.linalg.norm(v)) for i, v in rows if len(v) == width]
         matrix = np.stack([v for _, v in own])
         assert [found[i] for i, _ in own] == ((matrix @ matrix.T >= MIN_COSINE).sum(axis=1) - 1).tolist()
+
+
+def test_words_make_up_their_text_and_tell_if_it_is_restored(piece_model):
+    model = segmenter(piece_model)
+    for text in ("a b", " a  b ", "a   ", " ", "   ", "tab\tand\n new  line", "a b ", f"a{SPACE}b  c", "é 漢字  🙂"):
+        assert "".join(" " + word for word in split_words(text)) == " " + text
+        encoded = model.encode(text)[0][1]
+        assert model.restores(text, encoded) == (model.decode(encoded) == text)
+    assert split_words(None) == split_words("") == []

@@ -18,7 +18,6 @@ import collections
 import functools
 import heapq
 import itertools
-import operator
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -46,15 +45,22 @@ GROUP_LENGTH = 48
 
 RESULT_SCHEMA = ("doc_id long, rank int, score double, n_pieces long, ids_crc32 long, restored boolean")
 
-_parts = [operator.itemgetter(n) for n in range(5)]  # of what is known of a word
-_words = re.compile(" *[^ ]+| +$")
+_spaced = re.compile(" ( *[^ ]+| *$)")
+
+
+def split_words(text: str | None) -> list[str]:
+    """A text's words without the space that starts each of them; the first one's is added by the library."""
+    if not text:
+        return []
+    return _spaced.findall(" " + text) if text[0] == " " or "  " in text else text.split(" ")
 
 
 class Segmenter(dict):
     """What is known of each word met so far: its best segmentation (ids as bytes, score, how much the second best loses)
     and the library's encoding (ids as bytes, score).
 
-    Pieces have the given scores, or else the model's own.
+    Words are found without the space that starts them. `altered` has those that their encoding doesn't give back. Pieces
+    have the given scores, or else the model's own.
     """
 
     def __init__(self, path: str, scores: Sequence[float] | None = None) -> None:
@@ -69,6 +75,7 @@ class Segmenter(dict):
         self.spelling |= {n: bytes([b]) for b, n in self.bytes.items()}
         self.longest = max(map(len, self.pieces))
         self.ranked = functools.lru_cache(1 << 16)(self.best)
+        self.altered: set[str] = set()
         self._index_prefixes()
 
     def _index_prefixes(self) -> None:
@@ -96,9 +103,12 @@ class Segmenter(dict):
         In words longer than GROUP_LENGTH, equal ones come in any order, but always the same. An unfinished way stands for at
         least one segmentation of just its score, so no more are kept than segmentations are wanted.
         """
-        best = [0.0]
+        best, ending = [0.0], functools.cache(lambda end: list(self._ending(word, end)))
+        short = len(word) <= GROUP_LENGTH
+        if not short:  # long words may have too many pieces to keep
+            ending = functools.partial(self._ending, word)
         for end in range(1, len(word) + 1):
-            best.append(max(best[start] + score for start, score, _ in self._ending(word, end)))
+            best.append(max([best[start] + score for start, score, _ in ending(end)]))
         turn, found = itertools.count(), []
         ways = [(-best[-1], (), next(turn), len(word), 0.0, None)]
         while ways and len(found) < count:
@@ -110,32 +120,36 @@ class Segmenter(dict):
                     ids += own
                 found.append((done, tuple(ids)))
                 continue
-            for start, score, own in self._ending(word, end):
-                key = (*order, own) if len(word) <= GROUP_LENGTH else ()
+            for start, score, own in ending(end):
+                key = (*order, own) if short else ()
                 ways.append((-(best[start] + score + done), key, next(turn), start, score + done, (own, path)))
             ways = sorted(ways)[:count - len(found)]
         return found
 
     def __missing__(self, word: str) -> tuple[bytes, float, float, bytes, float]:
-        first, *others = self.best(word, 2)
+        first, *others = self.best(" " + word, 2)
         own, scores = self._encodings([word])
         entry = self[word] = (np.array(first[1], "<u4").tobytes(), first[0], first[0] - others[0][0] if others else np.inf,
                               own[0], scores[0])
         return entry
 
     def _encodings(self, words: list[str]) -> tuple[list[bytes], list[float]]:
-        """Ids as bytes and scores of the library's encodings of words, each of which starts with a space that it adds itself."""
-        found = self.model.encode([word[1:] for word in words], num_threads=1)
-        if " " in words:  # the library gives nothing for a text of no characters
-            found[words.index(" ")] = [self.pieces[" "][0]]
-        ids, ends = np.array(list(itertools.chain.from_iterable(found)), "<u4"), np.cumsum(list(map(len, found)))
+        """Ids as bytes and scores of the library's encodings of words; it adds the space that starts each of them."""
+        found = self.model.encode(words, num_threads=1)
+        if "" in words:  # the library gives nothing for a text of no characters
+            found[words.index("")] = [self.pieces[" "][0]]
+        spelling, together = self.spelling.__getitem__, list(itertools.chain.from_iterable(found))
+        if b"".join(map(spelling, together)) != (" " + " ".join(words)).encode("utf-8", "surrogatepass"):
+            self.altered.update(word for word, ids in zip(words, found)
+                                if b"".join(map(spelling, ids)) != (" " + word).encode("utf-8", "surrogatepass"))
+        ids, ends = np.array(together, "<u4"), np.cumsum(list(map(len, found)))
         joined, places = ids.tobytes(), [0, *(4 * ends).tolist()]
         return ([joined[a:b] for a, b in zip(places, places[1:])],
                 np.add.reduceat(self.scores[ids], np.append(0, ends[:-1])).tolist())
 
     def learn(self, words: Iterable[str]) -> None:
         """Segment new words in groups of similar length."""
-        new = sorted((w for w in words if len(w) <= GROUP_LENGTH and w not in self), key=len, reverse=True)
+        new = sorted((w for w in words if len(w) < GROUP_LENGTH and w not in self), key=len, reverse=True)
         for at in range(0, len(new), GROUP_WORDS):
             self._learn_group(new[at:at + GROUP_WORDS])
 
@@ -167,8 +181,9 @@ class Segmenter(dict):
         scores[place + 1, 0, word] = BYTE_SCORE * (1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))
         return ids, scores
 
-    def _learn_group(self, words: list[str]) -> None:
+    def _learn_group(self, known_as: list[str]) -> None:
         """Segment words, longest first, that all advance by one place at a time together."""
+        words = [" " + word for word in known_as]
         lengths = np.array(list(map(len, words)))
         ids, scores = self._lattice(words, lengths)
         wide, depth, count = len(ids) - 1, ids.shape[1], len(words)
@@ -208,40 +223,44 @@ class Segmenter(dict):
         for n in np.flatnonzero((chosen < -1).any(axis=1)).tolist():
             parts = [[i] if i >= 0 else [self.bytes[b] for b in chr(-2 - i).encode()] for i in chosen[n][taken[n]].tolist()]
             found[n] = np.array(sum(parts, []), "<u4").tobytes()
-        self.update(zip(words, zip(found, first.tolist(), (first - second).tolist(), *self._encodings(words))))
+        encoded, scores = self._encodings(known_as)
+        encoded = [best if best == own else own for best, own in zip(found, encoded)]  # mostly the same, so kept once
+        self.update(zip(known_as, zip(found, first.tolist(), (first - second).tolist(), encoded, scores)))
 
     def encode(self, text: str | None, count: int = BEST) -> list[tuple[float, bytes]]:
         """The library's encoding of a whole text, then its `count` best segmentations, or all if there are fewer.
 
         Each is its score and its ids as bytes.
         """
-        return self._encode_words(text, _words.findall(" " + text) if text else [], count)
+        return self._encode_words(text, split_words(text), count)
 
     def _encode_words(self, text: str | None, words: list[str], count: int) -> list[tuple[float, bytes]]:
         if not text:
             return [(0.0, b"")] * 2
-        entries = list(map(self.__getitem__, words))
-        ids, scores, losses, encoded, encoded_scores = (list(map(part, entries)) for part in _parts)
+        ids, scores, losses, encoded, encoded_scores = zip(*map(self.__getitem__, words))
         if SPACE in text:  # the library takes the mark for a space, so words may not end where they seem to
             own = np.array(self.model.encode(text), "<u4")
             encoding = float(self.scores[own].sum()), own.tobytes()
         else:
             encoding = sum(encoded_scores), b"".join(encoded)
-        total, losses = sum(scores), np.array(losses)
-        order = np.argsort(losses, kind="stable")[:count - 1] if count > 1 else []
+        total, best, losses = sum(scores), b"".join(ids), np.array(losses)
+        order = np.argsort(losses, kind="stable")[:count - 1].tolist() if count > 1 else []
         changes = [(0.0, ())]  # what is lost, and the changed words with their ids
         for at in order:
             if np.isfinite(losses[at]):
-                own = self.ranked(words[at], count)
+                own = self.ranked(" " + words[at], count)
                 changes = heapq.nsmallest(count, [
-                    (lost + own[0][0] - score, (*changed, (int(at), ids)) if number else changed)
+                    (lost + own[0][0] - score, (*changed, (at, ids)) if number else changed)
                     for lost, changed in changes for number, (score, ids) in enumerate(own)])
+        lengths = list(map(len, ids[:max(order, default=0)]))
+        starts = {at: sum(lengths[:at]) for at in order}
         out = [encoding]
         for lost, changed in changes:
-            new = ids.copy() if changed else ids
-            for at, other in changed:
-                new[at] = np.array(other, "<u4").tobytes()
-            out.append((total - lost, b"".join(new)))
+            parts, done = [], 0
+            for at, other in sorted(changed):
+                parts += [best[done:starts[at]], np.array(other, "<u4").tobytes()]
+                done = starts[at] + len(ids[at])
+            out.append((total - lost, b"".join([*parts, best[done:]])))
         return out
 
     def encode_all(self, texts: list[str | None], count: int = BEST) -> Iterator[list[tuple[float, bytes]]]:
@@ -251,10 +270,17 @@ class Segmenter(dict):
         for low, high in zip(cuts[:-1], cuts[1:]):
             if len(self) > MAX_WORDS:
                 self.clear()
-            split = [_words.findall(" " + text) if text else [] for text in texts[low:high]]
+                self.altered.clear()
+            split = list(map(split_words, texts[low:high]))
             self.learn(set(itertools.chain.from_iterable(split)))
             yield from (self._encode_words(text, words, count) for text, words in zip(texts[low:high], split))
 
+    def restores(self, text: str | None, ids: bytes) -> bool:
+        """Whether the encoding of a text that was just encoded gives it back; it does if it gives back every word."""
+        if text and (SPACE in text or self.altered and not self.altered.isdisjoint(split_words(text))):
+            return self.decode(ids) == text
+        return True
+
     def decode(self, ids: bytes) -> str:
         """The text of some ids."""
         spelled = b"".join(map(self.spelling.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -274,8 +300,8 @@ def piece_scores(docs: DataFrame, path: str) -> tuple[float, ...]:
         total = np.zeros(model.get_piece_size(), np.int64)
 
         def add_words() -> None:
-            total[model.piece_to_id(SPACE)] += words.pop(" ", 0)  # the library gives nothing for a text of no characters
-            found = model.encode([word[1:] for word in words], num_threads=1)
+            total[model.piece_to_id(SPACE)] += words.pop("", 0)  # the library gives nothing for a text of no characters
+            found = model.encode(list(words), num_threads=1)
             times = np.repeat(np.fromiter(words.values(), np.int64), list(map(len, found)))
             np.add.at(total, np.fromiter(itertools.chain.from_iterable(found), np.int64), times)
             words.clear()
@@ -285,7 +311,7 @@ def piece_scores(docs: DataFrame, path: str) -> tuple[float, ...]:
                 if SPACE in text:  # see `Segmenter._encode_words`
                     total += np.bincount(np.array(model.encode(text), np.int64), minlength=len(total))
                 elif text:
-                    words.update(_words.findall(" " + text))
+                    words.update(split_words(text))
                 if len(words) > COUNTED_WORDS:
                     add_words()
         add_words()
@@ -308,7 +334,7 @@ def _segment(path: str, scores: tuple[float, ...], count: int) -> Callable[[Iter
         for batch in batches:
             rows, texts = [], batch.column(1).to_pylist()
             for doc_id, text, found in zip(batch.column(0).to_pylist(), texts, model.encode_all(texts, count)):
-                restored = model.decode(found[0][1]) == (text or "")
+                restored = model.restores(text, found[0][1])
                 rows += [(doc_id, rank, score, len(ids) // 4, zlib.crc32(ids), restored)
                          for rank, (score, ids) in enumerate(found)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, types)],
