@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from timecard.learning.vectors import FeatureSettings, sparse_vectors
 from timecard.operators.versions import latest_event_versions
-from timecard.schemas import CALENDAR_EVENTS
+from timecard.schemas import CALENDAR_EVENTS, STRING_FEATURES
 from timecard.streaming import ingest
 
 
@@ -29,3 +32,12 @@ def test_known_versions_are_not_broadcast(spark):
     new = ingest._null_safe_anti(rows, rows.where("owner_id = 1"), ingest.VERSION_KEY)
     assert [row.owner_id for row in new.collect()] == [2]
     assert "Broadcast" not in plan(new)
+
+
+def test_vectors_move_rows_and_not_their_terms(spark):
+    rows = spark.range(2).select("id", *(F.lit("blue sky").alias(name) for name in STRING_FEATURES))
+    known = F.broadcast(spark.createDataFrame([(0, "blue", 3.0), (0, "sky", 4.0)], "problem int, term string, idf double"))
+    found = sparse_vectors(rows.withColumn("problem", F.lit(0)), known, ["id"], FeatureSettings())
+    moves = [line for line in plan(found).splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moves) == 2 and all("REPARTITION_BY_COL" in line for line in moves)
+    assert all(sorted(row.val[:2]) == [0.6, 0.8] and len(row.idx) == 2 + len(STRING_FEATURES) for row in found.collect())
