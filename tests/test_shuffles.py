@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from timecard.learning.feature_tables import term_counts
 from timecard.learning.vectors import FeatureSettings, sparse_vectors
 from timecard.operators.versions import latest_event_versions
 from timecard.schemas import CALENDAR_EVENTS, STRING_FEATURES
@@ -41,3 +42,10 @@ def test_vectors_move_rows_and_not_their_terms(spark):
     moves = [line for line in plan(found).splitlines() if "Exchange hashpartitioning" in line]
     assert len(moves) == 2 and all("REPARTITION_BY_COL" in line for line in moves)
     assert all(sorted(row.val[:2]) == [0.6, 0.8] and len(row.idx) == 2 + len(STRING_FEATURES) for row in found.collect())
+
+
+def test_terms_are_counted_where_their_text_is(spark):
+    texts = spark.createDataFrame([(1, "blue sky blue"), (2, None)], "id long, text string")
+    found = term_counts(texts, ["id"])
+    assert plan(found).count("Exchange") == 1
+    assert sorted(map(tuple, found.collect())) == [(1, "blue", 2), (1, "sky", 1)]

@@ -22,7 +22,11 @@ ROW_KEY = ["owner_id", "event_id", "entry_id"]
 
 def term_counts(examples: DataFrame, key: list[str] = ROW_KEY, text: str = "text") -> DataFrame:
     """(key, term, count) for each term occurrence in each example's text."""
-    exploded = examples.select(*key, F.explode(terms(text)).alias("term"))
+    # A text is smaller than its terms with a key each, so texts are dealt. The planner would choose too few partitions
+    # for the terms by the texts' size, so their number is given.
+    parts = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = examples.select(*key, text).repartition(parts, *key)
+    exploded = dealt.select(*key, F.explode(terms(text)).alias("term"))
     return exploded.groupBy(*key, "term").agg(F.count(F.lit(1)).cast("int").alias("count"))
 
 
